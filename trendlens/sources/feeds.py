@@ -96,25 +96,37 @@ def _valid_looking_headers(lines: DataFrame) -> DataFrame:
     return heads.where(F.col("reason").isNull()).select("file", "text").distinct()
 
 
-def parse_report_lines(lines: DataFrame) -> DataFrame:
-    """Typed rows of every valid data line; repeats and corrections are kept."""
+def _valid_looking_headers_of(headers: DataFrame) -> DataFrame:
+    """Header texts (``file, text``) that would pass validation as data lines."""
+    as_lines = headers.select("file", F.lit(0).alias("line_no"), F.col("text").alias("line"))
+    return with_validation(as_lines).where(F.col("reason").isNull()).select("file", "text").distinct()
+
+
+def parse_report_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+    """Typed rows of every valid data line; repeats and corrections are kept.
+
+    ``headers`` (``file, text``) gives the cleaned line 0 of each file when it
+    is not among ``lines`` (incremental loads); by default it is taken from them.
+    """
     checked = with_validation(lines).where(F.col("reason").isNull())
-    odd_headers = broadcast_if_small(_valid_looking_headers(lines))
+    odd_headers = broadcast_if_small(_valid_looking_headers_of(headers) if headers is not None
+                                     else _valid_looking_headers(lines))
     checked = checked.join(odd_headers, ["file", "text"], "left_anti")
     return _typed(checked)
 
 
-def invalid_lines(lines: DataFrame) -> DataFrame:
+def invalid_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Lines failing validation, with ``is_header`` set for header copies."""
     bad = with_validation(lines).where(F.col("reason").isNotNull())
-    heads = feed_headers(lines).withColumn("_is_header", F.lit(True))
+    heads = (feed_headers(lines) if headers is None else headers).select("file", "text").distinct()
+    heads = heads.withColumn("_is_header", F.lit(True))
     bad = bad.join(heads, ["file", "text"], "left")
     return bad.withColumn("is_header", F.coalesce(F.col("_is_header"), F.lit(False))).drop("_is_header")
 
 
-def quarantine_report_lines(lines: DataFrame) -> DataFrame:
+def quarantine_report_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Every non-header line that is not valid, with the first rule it breaks."""
-    return (invalid_lines(lines).where(~F.col("is_header"))
+    return (invalid_lines(lines, headers).where(~F.col("is_header"))
             .select("file", "line_no", "line", "reason"))
 
 
@@ -136,6 +148,15 @@ def header_line_counts(lines: DataFrame) -> DataFrame:
     return bad_headers.unionByName(odd_headers).groupBy("file").agg(F.count(F.lit(1)).cast("int").alias("headers"))
 
 
+def merge_daily(table: DataFrame, delta: DataFrame) -> DataFrame:
+    """Upsert ``delta`` daily rows into ``table``: the greater line_no wins, versions add up."""
+    both = table.select(*DAILY_COLUMNS).unionByName(delta.select(*DAILY_COLUMNS))
+    row = F.struct(*[F.col(c) for c in PARSED_COLUMNS])
+    return (both.groupBy("file", "report_date")
+            .agg(F.max_by(row, F.col("line_no")).alias("_r"), F.sum("versions").cast("int").alias("versions"))
+            .select(*[F.col(f"_r.{c}").alias(c) for c in PARSED_COLUMNS], "versions"))
+
+
 def daily_reports(parsed: DataFrame) -> DataFrame:
     """One row per (file, report_date): the valid line with the greatest line_no.
 

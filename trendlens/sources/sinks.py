@@ -27,13 +27,11 @@ def write_sorted_text(df: DataFrame, line_col: str, order: Sequence[Column], pat
     df.orderBy(*order).select(F.col(line_col).alias("value")).write.mode("overwrite").text(path)
 
 
-def write_single_csv(df: DataFrame, record_col: str, header: str, order: Sequence[Column], path: str) -> None:
-    """Write one file: ``header`` and then each pre-rendered record, in ``order``."""
-    keys = [o.alias(f"_k{i}") for i, o in enumerate(order)]
+def write_single_csv(df: DataFrame, record_col: str, header: str, keys: Sequence[str], path: str) -> None:
+    """Write one file: ``header``, then each pre-rendered record ordered by ``keys`` (nulls first)."""
     body = df.select(F.lit(1).alias("_part"), *keys, F.col(record_col).alias("value"))
-    head_row = [F.lit(0).alias("_part")] + [F.lit(None).cast(f.dataType).alias(f.name)
-                                            for f in body.schema.fields[1:-1]] + [F.lit(header).alias("value")]
-    head = df.sparkSession.range(1).select(*head_row)
-    both = head.unionByName(body)
-    sort_keys = [F.col("_part")] + [F.col(f.name).asc_nulls_first() for f in body.schema.fields[1:-1]]
-    both.orderBy(*sort_keys).coalesce(1).select("value").write.mode("overwrite").text(path)
+    head = df.sparkSession.range(1).select(
+        F.lit(0).alias("_part"), *[F.lit(None).cast(df.schema[k].dataType).alias(k) for k in keys],
+        F.lit(header).alias("value"))
+    order = [F.col("_part")] + [F.col(k).asc_nulls_first() for k in keys]
+    head.unionByName(body).orderBy(*order).coalesce(1).select("value").write.mode("overwrite").text(path)
