@@ -25,7 +25,12 @@ def reference_sql() -> dict[str, str]:
         name = entry.name.removesuffix(".sql")
         if not entry.name.endswith(".sql") or name in BASES:
             continue
-        body = entry.read_text()
-        base = "series_base" if "series_base.sql" in body.splitlines()[0] else "feed_base"
-        out[name] = _read(base) + "\n" + body
+        text = entry.read_text()
+        first, _, body = text.partition("\n")
+        base = "series_base" if "series_base.sql" in first else "feed_base"
+        stripped = body.lstrip()
+        if stripped.upper().startswith("WITH "):
+            # The job's own CTEs continue the base's WITH list.
+            body = ", " + stripped[5:]
+        out[name] = _read(base) + "\n" + first + "\n" + body
     return out

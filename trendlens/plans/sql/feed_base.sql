@@ -21,7 +21,7 @@ WITH cleaned0 AS (
       WHEN len(f) <> 16 THEN 'field_count'
       WHEN NOT regexp_full_match(f[1], '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}')
            OR try_strptime(f[1], '%Y-%m-%dT%H:%M:%S') IS NULL THEN 'bad_date'
-      WHEN NOT list_bool_and(list_transform(f[3:13], x -> regexp_full_match(x, '-?[0-9]+') AND TRY_CAST(x AS BIGINT) IS NOT NULL))
+      WHEN NOT list_bool_and(list_transform(f[3:13], lambda x: regexp_full_match(x, '-?[0-9]+') AND TRY_CAST(x AS BIGINT) IS NOT NULL))
            OR NOT (f[14] = '' OR (regexp_full_match(f[14], '-?[0-9]+') AND TRY_CAST(f[14] AS BIGINT) IS NOT NULL)) THEN 'bad_number'
     END AS reason
   FROM split

@@ -2,11 +2,11 @@
 WITH raw AS (
   SELECT file, line_no, line,
          list_transform(regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,"]*)', 1),
-                        x -> CASE WHEN prefix(x, '"') THEN replace(x[2:-2], '""', '"') ELSE x END) AS f
+                        lambda x: CASE WHEN prefix(x, '"') THEN replace(x[2:-2], '""', '"') ELSE x END) AS f
   FROM series_lines
 ), heads AS (
   SELECT file, line AS header_line, len(f) AS header_n,
-         list_transform(f[5:], l -> make_date(2000 + CAST(string_split(l, '/')[3] AS INTEGER),
+         list_transform(f[5:], lambda l: make_date(2000 + CAST(string_split(l, '/')[3] AS INTEGER),
                                               CAST(string_split(l, '/')[1] AS INTEGER),
                                               CAST(string_split(l, '/')[2] AS INTEGER))) AS header_dates
   FROM raw WHERE line_no = 0
@@ -15,8 +15,8 @@ WITH raw AS (
          CASE
            WHEN len(r.f) < 5 THEN 'short'
            WHEN len(r.f) > h.header_n THEN 'too_long'
-           WHEN list_bool_or(list_transform(r.f[5:], x -> x <> '' AND NOT regexp_full_match(x, '-?[0-9]+(\.[0-9]+)?'))) THEN 'bad_number'
-           WHEN list_bool_and(list_transform(r.f[5:], x -> x = '')) THEN 'no_observations'
+           WHEN list_bool_or(list_transform(r.f[5:], lambda x: x <> '' AND NOT regexp_full_match(x, '-?[0-9]+(\.[0-9]+)?'))) THEN 'bad_number'
+           WHEN list_bool_and(list_transform(r.f[5:], lambda x: x = '')) THEN 'no_observations'
          END AS reason,
          NULLIF(r.f[1], '') AS province, NULLIF(r.f[2], '') AS country
   FROM raw r LEFT JOIN heads h ON h.file = r.file
