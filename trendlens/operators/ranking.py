@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendlens.session import checkpoint_root
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the record number in the low 33 bits
 
 
@@ -39,6 +41,7 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank")
     ordered = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
     ordered = ordered.withColumn("_part", F.shiftright(F.col("_mid"), _LOCAL_BITS))
     ordered = ordered.withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
+    checkpoint_root(df.sparkSession)
     ordered = ordered.checkpoint(eager=True)
     counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_cnt"))
     # One row per partition: a single-partition window over it is cheap.

@@ -32,6 +32,7 @@ def build_session(app_name: str = "trendlens", master: str | None = None,
         builder = builder.master(master)
     conf = dict(SCALE_CONF)
     conf["spark.ui.enabled"] = "false"
+    conf["spark.ui.showConsoleProgress"] = "false"
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})

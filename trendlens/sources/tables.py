@@ -25,12 +25,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def spread_input(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash-spread a scan that yields fewer splits than the session has cores.
+
+    A large dataset arrives in many splits and is left alone.  A file with a
+    few large row groups would otherwise put nearly all per-line work (the
+    validation and parsing) on one task.  Hashing on the unique row key keeps
+    the spread deterministic when a task is retried.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, *keys)
+    return df
+
+
 def report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "report_lines")
+    return spread_input(read_table(spark, data_dir, "report_lines"), ["file", "line_no"])
 
 
 def series_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "series_lines")
+    return spread_input(read_table(spark, data_dir, "series_lines"), ["file", "line_no"])
 
 
 def countries(spark: SparkSession, data_dir: str) -> DataFrame:
