@@ -58,7 +58,9 @@ def series_header_dates(lines: DataFrame) -> DataFrame:
 
 def location_key(province, country):
     """Join province and country with ',', skipping nulls and all-digit parts."""
-    keep = lambda c: F.when(~T.is_all_digits(c), c)
+    def keep(c):
+        return F.when(~T.is_all_digits(c), c)
+
     return F.concat_ws(",", keep(province), keep(country))
 
 
