@@ -59,7 +59,7 @@ def with_validation(lines: DataFrame) -> DataFrame:
     The number rules are one regular expression over the whole line; the
     per-field casts run only for lines holding a run of 19 digits.
     """
-    df = lines.withColumn("text", T.clean_feed_line(F.col("line")))
+    df = lines.withColumn("text", F.coalesce(T.clean_feed_line(F.col("line")), F.lit("")))
     df = df.withColumn("_fields", F.split(F.col("text"), ",", -1))
     f0 = _field(0)
     date_ok = f0.rlike(T.DATETIME_SHAPE_PATTERN) & F.try_to_timestamp(f0, F.lit(T.DATETIME_FORMAT)).isNotNull()

@@ -68,7 +68,7 @@ def classify_series_lines(lines: DataFrame) -> DataFrame:
     """Every line with ``is_header``, ``reason`` (null when valid) and parsed fields."""
     heads = broadcast_if_small(series_headers(lines).select("file", "header_line", "header_n"))
     df = lines.join(heads, "file", "left")
-    df = df.withColumn("_fields", T.csv_fields(F.col("line")))
+    df = df.withColumn("_fields", T.csv_fields(F.coalesce(F.col("line"), F.lit(""))))
     cells = _day_cells(F.col("_fields"))
     n = F.size("_fields")
     bad_number = F.exists(cells, lambda c: (c != "") & ~T.is_decimal_text(c))
@@ -81,7 +81,7 @@ def classify_series_lines(lines: DataFrame) -> DataFrame:
     country = T.empty_to_null(F.get(F.col("_fields"), 1))
     return df.select(
         "file", "line_no", "line",
-        (F.col("line") == F.col("header_line")).alias("is_header"),
+        F.coalesce(F.col("line") == F.col("header_line"), F.lit(False)).alias("is_header"),
         reason.alias("reason"),
         province.alias("province"), country.alias("country"),
         location_key(province, country).alias("location"),
