@@ -91,3 +91,24 @@ def test_forward_window_agrees_with_next_day_join(spark):
     w = D.next_day_values(df, ["key"], "date", ["v"]).select("date", "next_v")
     j = D.next_day_join(df, ["key"], "date", ["v"]).select("date", "next_v")
     assert sorted(w.collect()) == sorted(j.collect())
+
+
+def test_fast_validity_agrees_with_reasons(spark, sf01):
+    from trendlens.sources.tables import report_lines
+    lines = report_lines(spark, sf01)
+    checked = S.with_validation(lines).withColumn("fast", S.is_valid_line(F.col("line")))
+    disagree = checked.where(F.col("fast") != F.col("reason").isNull())
+    assert disagree.count() == 0
+
+
+def test_fast_validity_on_odd_lines(spark):
+    # Made-up lines around the quoting and carriage-return rules.
+    body = "2024-01-05T18:00:00,AAA,1,0,1,2,3,0,1,4,0,7,8,,,"
+    cases = [body, f'"{body}"', f'"{body}"\r', f'{body}\r', f'""{body}"', f'"{body}\r"', f"{body}\r\r",
+             body.replace("T18", "T24"), body.replace(",8,", ",9223372036854775807,"),
+             body.replace(",8,", ",9223372036854775808,"), body + ",x", '"', ""]
+    df = spark.createDataFrame([("f", i, None, c) for i, c in enumerate(cases)],
+                               "file STRING, line_no INT, received_at TIMESTAMP_NTZ, line STRING")
+    rows = S.with_validation(df).withColumn("fast", S.is_valid_line(F.col("line"))).orderBy("line_no").collect()
+    assert [r.fast for r in rows] == [r.reason is None for r in rows]
+    assert [r.fast for r in rows] == [True, True, True, True, False, True, True, False, True, False, False, False, False]

@@ -47,25 +47,64 @@ def _field(i: int) -> Column:
     return F.get(F.col("_fields"), i)
 
 
-# Given 16 fields: fields 2-12 are integers and field 13 is empty or an integer.
-_NUMBERS_SHAPE = r"^[^,]*,[^,]*(,-?[0-9]+){11},(-?[0-9]+)?,[^,]*,[^,]*\z"
-# A run of 19 digits may not fit a BIGINT; only then are the fields cast one by one.
-_LONG_DIGIT_RUN = r"[0-9]{19}"
+# Report time: a date of shape yyyy-MM-dd and a time of day within its ranges.
+_TIME = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+# A valid data line matched on the raw text: an optional leading quote, the
+# report time, the country, eleven integers, an optional integer and two
+# notes.  The last note absorbs the optional closing quote and carriage return
+# that cleaning would strip, so a match is validity of the cleaned line apart
+# from the calendar date.  The fast form allows up to 18 digits, which always
+# fit a BIGINT; longer numbers take the slow form and are cast one by one.
+_LINE_FAST = r'^"?' + _TIME + r",[^,]*(,-?[0-9]{1,18}){11},(-?[0-9]{1,18})?,[^,]*,[^,]*\z"
+_LINE_SLOW = r'^"?' + _TIME + r",[^,]*(,-?[0-9]+){11},(-?[0-9]+)?,[^,]*,[^,]*\z"
+
+
+def _number(i: int) -> Column:
+    return F.col(f"_n{i}")
+
+
+def _clean_fields(line: Column) -> Column:
+    return F.split(F.coalesce(T.clean_feed_line(line), F.lit("")), ",", -1)
+
+
+def _real_date(date_text: Column) -> Column:
+    """The yyyy-MM-dd text names a real calendar day (no February 30, no day 32)."""
+    return date_text.try_cast("date").isNotNull()
+
+
+def is_valid_line(line: Column) -> Column:
+    """True for a valid data line, decided on the raw line in one pass.
+
+    One anchored regular expression checks the field count, the time and the
+    counters; the date must be a real calendar day.  Only a line with a
+    number of 19 digits or more has its counters cast to check their range.
+    """
+    start = F.when(line.startswith('"'), F.lit(2)).otherwise(F.lit(1))
+    # The range test sits inside a higher-order function under CASE, so the
+    # field split runs only for lines the fast form rejects (common-subexpression
+    # elimination does not look inside it and hoist the split for every line).
+    out_of_range = F.exists(F.slice(_clean_fields(line), 3, 12),
+                            lambda x: (x != "") & x.try_cast("bigint").isNull())
+    shape_ok = F.when(line.rlike(_LINE_FAST), F.lit(True)).otherwise(line.rlike(_LINE_SLOW) & ~out_of_range)
+    return shape_ok & _real_date(line.substr(start, F.lit(10)))
 
 
 def with_validation(lines: DataFrame) -> DataFrame:
-    """Add ``text`` (cleaned line), ``_fields`` and ``reason`` (null when valid).
+    """Add ``text`` (cleaned line), ``_fields``, the counter values and ``reason`` (null when valid).
 
-    The number rules are one regular expression over the whole line; the
-    per-field casts run only for lines holding a run of 19 digits.
+    ``reason`` is the first rule broken; it is null exactly when
+    :func:`is_valid_line` holds.  Jobs filter on that cheap predicate first and
+    compute reasons only for the lines it rejects.
     """
     df = lines.withColumn("text", F.coalesce(T.clean_feed_line(F.col("line")), F.lit("")))
     df = df.withColumn("_fields", F.split(F.col("text"), ",", -1))
+    df = df.withColumns({f"_n{i}": _field(i).try_cast("bigint") for i in range(2, 14)})
     f0 = _field(0)
-    date_ok = f0.rlike(T.DATETIME_SHAPE_PATTERN) & F.try_to_timestamp(f0, F.lit(T.DATETIME_FORMAT)).isNotNull()
-    overflow = F.exists(F.slice(F.col("_fields"), 3, 12),
-                        lambda x: (x != "") & x.try_cast("bigint").isNull())
-    numbers_ok = F.col("text").rlike(_NUMBERS_SHAPE) & ~(F.col("text").rlike(_LONG_DIGIT_RUN) & overflow)
+    date_ok = f0.rlike("^" + _TIME + r"\z") & _real_date(f0.substr(1, 10))
+    numbers_ok = F.col("text").rlike(_NUMBERS_SHAPE)
+    for i in range(2, 13):
+        numbers_ok = numbers_ok & _number(i).isNotNull()
+    numbers_ok = numbers_ok & ((_field(13) == "") | _number(13).isNotNull())
     reason = (F.when(F.col("text") == "", F.lit(REASON_EMPTY))
               .when(F.size("_fields") != len(FEED_FIELDS), F.lit(REASON_FIELD_COUNT))
               .when(~date_ok, F.lit(REASON_BAD_DATE))
@@ -73,15 +112,27 @@ def with_validation(lines: DataFrame) -> DataFrame:
     return df.withColumn("reason", reason)
 
 
+# Given 16 fields: fields 2-12 are integers and field 13 is empty or an integer.
+_NUMBERS_SHAPE = r"^[^,]*,[^,]*(,-?[0-9]+){11},(-?[0-9]+)?,[^,]*,[^,]*\z"
+
+
+def _parsed_valid(lines: DataFrame) -> DataFrame:
+    """Valid lines with ``text``, ``_fields`` and counter values, reason null."""
+    ok = lines.where(is_valid_line(F.col("line")))
+    df = ok.withColumn("text", T.clean_feed_line(F.col("line")))
+    df = df.withColumn("_fields", F.split(F.col("text"), ",", -1))
+    df = df.withColumns({f"_n{i}": _field(i).try_cast("bigint") for i in range(2, 14)})
+    return df.withColumn("reason", F.lit(None).cast("string"))
+
+
 def _typed(df: DataFrame) -> DataFrame:
-    """Typed columns of validated lines."""
-    report_time = F.to_timestamp_ntz(_field(0), F.lit(T.DATETIME_FORMAT))
+    """Typed columns; only rows with a null ``reason`` carry a report time."""
+    valid = F.col("reason").isNull()
+    report_time = F.when(valid, F.to_timestamp_ntz(_field(0), F.lit(T.DATETIME_FORMAT)))
     cols = [F.col("file"), F.col("line_no"), F.col("received_at"),
             report_time.alias("report_time"), F.to_date(report_time).alias("report_date"),
             _field(1).alias("country")]
-    for i, name in enumerate(COUNTERS, start=2):
-        cell = _field(i)
-        cols.append((T.empty_to_null(cell) if name == "people_tested" else cell).cast("bigint").alias(name))
+    cols += [_number(i).alias(name) for i, name in enumerate(COUNTERS, start=2)]
     cols += [T.empty_to_null(_field(14)).alias("note_local"), T.empty_to_null(_field(15)).alias("note_en")]
     return df.select(*cols)
 
@@ -92,14 +143,13 @@ def feed_headers(lines: DataFrame) -> DataFrame:
 
 
 def _valid_looking_headers(lines: DataFrame) -> DataFrame:
-    heads = with_validation(lines.where(F.col("line_no") == 0))
-    return heads.where(F.col("reason").isNull()).select("file", "text").distinct()
+    heads = lines.where((F.col("line_no") == 0) & is_valid_line(F.col("line")))
+    return heads.select("file", T.clean_feed_line(F.col("line")).alias("text")).distinct()
 
 
 def _valid_looking_headers_of(headers: DataFrame) -> DataFrame:
     """Header texts (``file, text``) that would pass validation as data lines."""
-    as_lines = headers.select("file", F.lit(0).alias("line_no"), F.col("text").alias("line"))
-    return with_validation(as_lines).where(F.col("reason").isNull()).select("file", "text").distinct()
+    return headers.where(is_valid_line(F.col("text"))).select("file", "text").distinct()
 
 
 def parse_report_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
@@ -108,16 +158,19 @@ def parse_report_lines(lines: DataFrame, headers: DataFrame | None = None) -> Da
     ``headers`` (``file, text``) gives the cleaned line 0 of each file when it
     is not among ``lines`` (incremental loads); by default it is taken from them.
     """
-    checked = with_validation(lines).where(F.col("reason").isNull())
-    odd_headers = broadcast_if_small(_valid_looking_headers_of(headers) if headers is not None
-                                     else _valid_looking_headers(lines))
-    checked = checked.join(odd_headers, ["file", "text"], "left_anti")
+    checked = _parsed_valid(lines).join(_odd_headers(lines, headers), ["file", "text"], "left_anti")
     return _typed(checked)
 
 
+def _odd_headers(lines: DataFrame, headers: DataFrame | None) -> DataFrame:
+    """Size-checked headers that pass validation as data (normally none)."""
+    return broadcast_if_small(_valid_looking_headers_of(headers) if headers is not None
+                              else _valid_looking_headers(lines))
+
+
 def invalid_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Lines failing validation, with ``is_header`` set for header copies."""
-    bad = with_validation(lines).where(F.col("reason").isNotNull())
+    bad = with_validation(lines.where(~is_valid_line(F.col("line"))))
     heads = (feed_headers(lines) if headers is None else headers).select("file", "text").distinct()
     heads = heads.withColumn("_is_header", F.lit(True))
     bad = bad.join(heads, ["file", "text"], "left")
@@ -132,8 +185,7 @@ def quarantine_report_lines(lines: DataFrame, headers: DataFrame | None = None)
 
 def non_header_lines(lines: DataFrame) -> DataFrame:
     """``file, line_no, text, reason`` of every line that is not a header."""
-    valid = (with_validation(lines).where(F.col("reason").isNull())
-             .join(broadcast_if_small(_valid_looking_headers(lines)), ["file", "text"], "left_anti"))
+    valid = _parsed_valid(lines).join(_odd_headers(lines, None), ["file", "text"], "left_anti")
     bad = invalid_lines(lines).where(~F.col("is_header"))
     cols = ["file", "line_no", "text", "reason"]
     return valid.select(*cols).unionByName(bad.select(*cols))
@@ -143,7 +195,7 @@ def header_line_counts(lines: DataFrame) -> DataFrame:
     """Header lines per file (line 0 included): ``file, headers``."""
     bad_headers = invalid_lines(lines).where(F.col("is_header")).select("file", "line_no")
     odd = _valid_looking_headers(lines)
-    odd_headers = (with_validation(lines).where(F.col("reason").isNull())
+    odd_headers = (_parsed_valid(lines)
                    .join(broadcast_if_small(odd), ["file", "text"], "left_semi").select("file", "line_no"))
     return bad_headers.unionByName(odd_headers).groupBy("file").agg(F.count(F.lit(1)).cast("int").alias("headers"))
 
