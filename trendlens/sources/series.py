@@ -64,9 +64,20 @@ def location_key(province, country):
     return F.concat_ws(",", keep(province), keep(country))
 
 
-def classify_series_lines(lines: DataFrame) -> DataFrame:
+def header_table(lines: DataFrame) -> DataFrame:
+    """Per file: header line, width and parsed day dates, marked for broadcast when few.
+
+    One size check serves both uses (validating lines against the header and
+    dating the cells); unused columns are pruned, so dates are parsed only
+    where they are needed.
+    """
+    h = series_headers(lines).withColumn("header_dates", labels_to_dates(F.col("header_labels")))
+    return broadcast_if_small(h.select("file", "header_line", "header_n", "header_dates"))
+
+
+def classify_series_lines(lines: DataFrame, heads: DataFrame | None = None) -> DataFrame:
     """Every line with ``is_header``, ``reason`` (null when valid) and parsed fields."""
-    heads = broadcast_if_small(series_headers(lines).select("file", "header_line", "header_n"))
+    heads = (header_table(lines) if heads is None else heads).select("file", "header_line", "header_n")
     df = lines.join(heads, "file", "left")
     df = df.withColumn("_fields", T.csv_fields(F.coalesce(F.col("line"), F.lit(""))))
     cells = _day_cells(F.col("_fields"))
@@ -89,8 +100,8 @@ def classify_series_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def valid_series_lines(lines: DataFrame) -> DataFrame:
-    c = classify_series_lines(lines)
+def valid_series_lines(lines: DataFrame, heads: DataFrame | None = None) -> DataFrame:
+    c = classify_series_lines(lines, heads)
     return c.where(~F.col("is_header") & F.col("reason").isNull())
 
 
@@ -113,9 +124,12 @@ def winning_lines(valid: DataFrame) -> DataFrame:
             .select("location", "_w.file", "_w.line_no", "_w.province", "_w.country", "_w.cells"))
 
 
-def series_long_from(winners: DataFrame, dates: DataFrame) -> DataFrame:
-    """Unpivot winning lines into ``location, province, country, date, value``."""
-    df = winners.join(broadcast_if_small(dates), "file", "left")
+def series_long_from(winners: DataFrame, heads: DataFrame) -> DataFrame:
+    """Unpivot winning lines into ``location, province, country, date, value``.
+
+    ``heads`` carries ``file, header_dates`` (see :func:`header_table`).
+    """
+    df = winners.join(heads.select("file", "header_dates"), "file", "left")
     df = df.select("location", "province", "country", "header_dates",
                    F.posexplode("cells").alias("_pos", "_cell"))
     df = df.where(F.col("_cell") != "")
@@ -126,7 +140,8 @@ def series_long_from(winners: DataFrame, dates: DataFrame) -> DataFrame:
 
 def series_long(lines: DataFrame) -> DataFrame:
     """One row per (location, date) with a non-empty cell in the location's latest line."""
-    return series_long_from(winning_lines(valid_series_lines(lines)), header_dates(lines))
+    heads = header_table(lines)
+    return series_long_from(winning_lines(valid_series_lines(lines, heads)), heads)
 
 
 def series_file_summary(lines: DataFrame) -> DataFrame:
