@@ -1,6 +1,7 @@
 """Command-line entry point: run the reports from an input folder to an output folder.
 
-    spark-submit -m trendlens.plans.run --data <tables folder> --out <output folder> [--report weekly_mean|top_trend]
+    spark-submit --py-files trendlens.zip trendlens/plans/run.py --data <tables> --out <output> [--report weekly_mean|top_trend]
+    python -m trendlens.plans.run --data <tables> --out <output>
 
 Run once per report (``--report``) to give each report its own application,
 or without it to run both in one session.
