@@ -5,13 +5,13 @@ polynomial.  Shuffling the hash of every window would move several times the
 corpus, so windows are first narrowed down through anchors: of the 4-word runs
 inside a window, the one with the smallest hash.  Equal windows have equal
 anchors and neighbouring windows mostly share theirs, so the anchors are a
-fifth as many.  Only windows whose anchor two documents share can repeat; those
-are counted one by one.
+fifth as many.  Only windows whose anchor occurs twice can repeat; those are
+counted one by one.
 
 1. Documents whose whole text repeats that of a smaller ``doc_id`` are settled
    first; groups of copies take no part in what follows.
-2. Anchors are counted, and each document gets the list of its shared ones.
-3. Windows under a shared anchor are grouped by hash; the smallest ``doc_id``
+2. Anchors are counted, and each document gets the list of its repeated ones.
+3. Windows under a repeated anchor are grouped by hash; the smallest ``doc_id``
    keeps the window, all others get it in their list of repeated windows.
 4. Each document's repeated windows merge into maximal intervals of words,
    which are cut out.
@@ -144,16 +144,16 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, spacing: bool =
               .where("copy"))
     texts = texts.join(copies, "doc_id", "left")
 
-    anchors = texts.select("doc_id", "text", "copy").mapInArrow(_anchors(window), "doc_id long, key long")
-    shared = anchors.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("key")
+    # Each use reads all columns, so that the partitioned texts are one exchange and not three.
+    anchors = texts.mapInArrow(_anchors(window), "doc_id long, key long")
+    shared = anchors.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
     shared = anchors.join(shared, "key").groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
 
-    windows = texts.join(shared, "doc_id", "left").select("doc_id", "text", "copy", "keys").mapInArrow(
-        _shared_windows(window), "doc_id long, key long")
-    owners = windows.groupBy("key").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")).where("owner < last")
-    repeated = (windows.join(owners.select("key", "owner"), "key").where("doc_id > owner")
+    windows = texts.join(shared, "doc_id", "left").mapInArrow(_shared_windows(window), "doc_id long, key long")
+    owners = windows.groupBy("key").agg(F.min("doc_id").alias("owner"))
+    repeated = (windows.join(owners, "key").where("doc_id > owner")
                 .groupBy("doc_id").agg(F.collect_set("key").alias("keys")))
 
     row_type = texts.schema["row"].dataType.simpleString()
-    return texts.join(repeated, "doc_id", "left").select("row", "text", "copy", "keys").mapInArrow(
+    return texts.join(repeated, "doc_id", "left").mapInArrow(
         _cut(window, spacing), f"row {row_type}, n_words long, n_removed long, kept_text string")
