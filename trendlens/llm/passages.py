@@ -34,17 +34,20 @@ from trendlens.llm.words import Words, mix, rolling, slices
 ANCHOR_WORDS = 4
 
 
-def _windows(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash and anchor of each window that lies in one row, and the word it starts at."""
-    hashes = words.hashes()
-    whole = rolling(hashes, window)
+def _starts(words: Words, window: int) -> np.ndarray:
+    """Words at which a window starts that lies in one row."""
+    n = max(0, len(words.rows) - window + 1)
+    return np.flatnonzero(words.rows[:n] == words.rows[window - 1 :][:n])
+
+
+def _window_anchors(hashes: np.ndarray, window: int) -> np.ndarray:
+    """For the window at each word, the smallest hash of the short runs inside it."""
     size = min(ANCHOR_WORDS, window)
-    runs = mix(rolling(hashes, size))
-    anchors = runs[: len(whole)].copy()
-    for i in range(1, window - size + 1):
-        np.minimum(anchors, runs[i : i + len(whole)], out=anchors)
-    starts = np.flatnonzero(words.rows[: len(whole)] == words.rows[window - 1 :][: len(whole)])
-    return mix(whole)[starts], anchors[starts], starts
+    least, wide, needed = mix(rolling(hashes, size)), 1, window - size + 1
+    while wide < needed:  # the minimum over `wide` runs, doubled until it covers the window
+        step = min(wide, needed - wide)
+        least, wide = np.minimum(least[:-step], least[step:]), wide + step
+    return least
 
 
 def _keyed(ids: pa.Array, rows: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
@@ -61,8 +64,8 @@ def _anchors(window: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _originals(batches):
             words = Words(batch.column("text"))
-            _, anchors, starts = _windows(words, window)
-            at = words.rows[starts]
+            starts = _starts(words, window)
+            at, anchors = words.rows[starts], _window_anchors(words.hashes(), window)[starts]
             new = np.ones(len(at), dtype=bool)
             new[1:] = (anchors[1:] != anchors[:-1]) | (at[1:] != at[:-1])
             yield _keyed(batch.column("doc_id"), at[new], anchors[new])
@@ -84,18 +87,21 @@ def _shared_windows(window: int):
         for batch in _originals(batches):
             batch = batch.filter(batch.column("keys").is_valid())
             words = Words(batch.column("text"))
-            hashes, anchors, starts = _windows(words, window)
+            hashes, starts = words.hashes(), _starts(words, window)
             at = words.rows[starts]
-            shared = _listed(batch.column("keys"), at, anchors)
-            yield _keyed(batch.column("doc_id"), at[shared], hashes[shared])
+            shared = _listed(batch.column("keys"), at, _window_anchors(hashes, window)[starts])
+            yield _keyed(batch.column("doc_id"), at[shared], mix(rolling(hashes, window))[starts[shared]])
 
     return rows
 
 
 def removed_words(words: Words, lists: pa.Array, copies: np.ndarray, window: int) -> np.ndarray:
     """Which words lie in a repeated window: the union of the windows is a set of maximal intervals."""
-    hashes, _, starts = _windows(words, window)
-    starts = starts[_listed(lists, words.rows[starts], hashes)]
+    starts = _starts(words, window)
+    if lists.null_count < len(lists):
+        starts = starts[_listed(lists, words.rows[starts], mix(rolling(words.hashes(), window))[starts])]
+    else:
+        starts = starts[:0]
     edges = np.bincount(starts, minlength=len(words.rows) + window + 1) - np.bincount(
         starts + window, minlength=len(words.rows) + window + 1)
     return (np.cumsum(edges)[: len(words.rows)] > 0) | (copies & (words.counts >= window))[words.rows]
