@@ -21,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trendlens.llm.samples import sample_per_class
 from trendlens.llm.words import BYTE_VALUES, LOWER, mix, rolling, slices, text_buffer
-from trendlens.operators.ranking import top_k_per_group
 
 RUNS = (2, 3, 4)
 BUCKET_BITS = 14
@@ -67,14 +67,14 @@ def train_language_model(labelled: DataFrame, per_language: int = 600, width: in
                          rate: float = 20.0, lost_share: float = 0.002, seed: int = 7) -> LanguageModel:
     """Fit on columns ``doc_id``, ``text`` and ``lang``.
 
-    At most ``per_language`` texts of each language are used, chosen by a hash
-    of their id, and each reaches the driver as shares of at most 2^14 buckets.
+    About ``per_language`` texts of each language are used at most, chosen by a
+    hash of their id, and each reaches the driver as shares of at most 2^14 buckets.
     A fifth of them is kept for calibration; ``lost_share`` of it may fall
     below the threshold, which is one half at most.  Rows without language or letters are left out;
     without any row the model knows no language.
     """
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("doc_id", "text", "lang")
-    chosen = top_k_per_group(labelled, ["lang"], per_language, [F.xxhash64("doc_id"), F.xxhash64("text")])
+    chosen = sample_per_class(labelled, "lang", ["doc_id"], per_language)
     rows = chosen.select("lang", "text").mapInArrow(_bags, "lang string, buckets array<int>, shares array<double>").toArrow()
     names = rows["lang"].to_pylist()
     languages = tuple(sorted(set(names)))

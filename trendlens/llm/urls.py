@@ -15,7 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendlens.operators.ranking import top_k_per_group
+from trendlens.llm.samples import sample_per_class
 
 ADDRESS = r"://([^/?#]*)([^?#]*)"
 FEATURES = ["url_length", "host_length", "depth", "host_labels", "digit_ratio", "entropy", "parameters", "hyphens",
@@ -77,8 +77,8 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], per_verdict:
 
     ``verdict`` is the longest fitting rule's, else ``block`` if the trees give
     a chance of one half or more, ``score``, that the URL is to be blocked.
-    They are fitted on at most ``per_verdict`` URLs of each verdict that a rule
-    gives, chosen by a hash.  If the rules give one verdict only or none, no
+    They are fitted on about ``per_verdict`` URLs at most of each verdict that a
+    rule gives, chosen by a hash.  If the rules give one verdict only or none, no
     tree is grown: the others get that verdict, or ``allow``.
 
     Null URLs and those without ``://`` have an empty host and path and are
@@ -87,11 +87,11 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], per_verdict:
     judged = pages.select("page_id", F.coalesce("url", F.lit("")).alias("address"), host_of("url").alias("host"), path_of("url").alias("path"))
     judged = judged.withColumn("found", longest_rule(rules)).select(
         "page_id", "address", "host", "path", "found.rule", F.col("found.verdict").alias("given"))
-    learned = top_k_per_group(judged.where("given IS NOT NULL").select("address", "host", "path", "given").distinct(),
-                              ["given"], per_verdict, [F.xxhash64("address"), F.col("address")])
+    labelled = judged.where("given IS NOT NULL").select("page_id", "address", "host", "path", "given")
+    learned = sample_per_class(labelled, "given", ["page_id", "address"], per_verdict)
     learned = _spelling(learned).withColumn("label", (F.col("given") == "block").cast("double"))
     # A bounded sample: one partition spares the many small tasks of each tree level.
-    learned = learned.drop("rank").repartition(1).checkpoint()
+    learned = learned.repartition(1).checkpoint()
     verdicts = {r[0] for r in learned.select("given").distinct().collect()}
     columns = ["page_id", "host", "path", "rule"]
     if len(verdicts) < 2:
