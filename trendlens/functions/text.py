@@ -14,8 +14,6 @@ CSV_FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,"]*)'
 INTEGER_PATTERN = r"^-?[0-9]+\z"
 DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 DIGITS_PATTERN = r"^[0-9]+\z"
-DATETIME_SHAPE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
-DATETIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
 
 
 def drop_one_trailing(c: Column, suffix: str) -> Column:
@@ -45,9 +43,6 @@ def csv_fields(line: Column) -> Column:
     )
 
 
-def is_integer_text(c: Column) -> Column:
-    return c.rlike(INTEGER_PATTERN)
-
 
 def is_decimal_text(c: Column) -> Column:
     return c.rlike(DECIMAL_PATTERN)

@@ -16,8 +16,10 @@ from trendlens.operators import daily as D
 from trendlens.operators.joins import fixed_lookup
 from trendlens.operators.ranking import top_k_per_group
 from trendlens.operators.stats import summary_stats, weekly_means
+from trendlens.session import new_work_dir
 from trendlens.sources import feeds as S
 from trendlens.sources.lookup import continent_label
+from trendlens.sources.sinks import write_table
 from trendlens.sources.tables import countries, report_lines
 
 INCREMENT_COUNTERS = ["recovered", "deaths", "total_cases", "swabs"]
@@ -30,7 +32,7 @@ def parsed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.daily_reports(parsed_rows(spark, data_dir))
+    return S.daily_values(parsed_rows(spark, data_dir))
 
 
 def increments(daily: DataFrame) -> DataFrame:
@@ -61,9 +63,11 @@ def parse_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed_rows(spark, data_dir)
 
 
-def quarantine_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Non-header feed lines failing validation, with the first rule broken."""
-    return S.quarantine_report_lines(report_lines(spark, data_dir))
+def quarantine_report_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Non-header feed lines failing validation, with the first rule broken, written as a table of their own."""
+    path = f"{out_dir or new_work_dir(spark, 'quarantine_report_lines')}/quarantine"
+    write_table(S.quarantine_report_lines(report_lines(spark, data_dir)), path)
+    return spark.read.parquet(path)
 
 
 def report_calendar(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,8 +18,10 @@ from trendlens.operators.ranking import global_rank, top_k, top_k_per_group
 from trendlens.operators.resolve import alias_resolution, display_names, resolve_strings
 from trendlens.operators.stats import summary_stats
 from trendlens.operators.trend import slopes
+from trendlens.session import new_work_dir
 from trendlens.sources import series as S
 from trendlens.sources.lookup import continent_lookup as _continent_lookup
+from trendlens.sources.sinks import write_table
 from trendlens.sources.tables import countries, country_aliases, series_lines
 
 def trend_order():
@@ -71,14 +73,18 @@ def weekly_stats(df: DataFrame, value: str = "value", with_n: bool = False) -> D
 
 # ---------------------------------------------------------------- parsing
 
-def series_long(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Long rows of the latest line of every location."""
-    return long_rows(spark, data_dir)
+def series_long(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Long rows of the latest line of every location, written as a table."""
+    path = f"{out_dir or new_work_dir(spark, 'series_long')}/series_long"
+    write_table(long_rows(spark, data_dir), path)
+    return spark.read.parquet(path)
 
 
-def quarantine_series_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Non-header series lines failing validation, with the first rule broken."""
-    return S.quarantine_series_lines(series_lines(spark, data_dir))
+def quarantine_series_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Non-header series lines failing validation, with the first rule broken, written as a table of their own."""
+    path = f"{out_dir or new_work_dir(spark, 'quarantine_series_lines')}/series_quarantine"
+    write_table(S.quarantine_series_lines(series_lines(spark, data_dir)), path)
+    return spark.read.parquet(path)
 
 
 def series_header_dates(spark: SparkSession, data_dir: str) -> DataFrame:

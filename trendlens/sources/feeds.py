@@ -128,7 +128,7 @@ def _parsed_valid(lines: DataFrame) -> DataFrame:
 def _typed(df: DataFrame) -> DataFrame:
     """Typed columns; only rows with a null ``reason`` carry a report time."""
     valid = F.col("reason").isNull()
-    report_time = F.when(valid, F.to_timestamp_ntz(_field(0), F.lit(T.DATETIME_FORMAT)))
+    report_time = F.when(valid, _field(0).try_cast("timestamp_ntz"))
     cols = [F.col("file"), F.col("line_no"), F.col("received_at"),
             report_time.alias("report_time"), F.to_date(report_time).alias("report_date"),
             _field(1).alias("country")]
@@ -209,6 +209,14 @@ def merge_daily(table: DataFrame, delta: DataFrame) -> DataFrame:
             .select(*[F.col(f"_r.{c}").alias(c) for c in PARSED_COLUMNS], "versions"))
 
 
+def daily_values(parsed: DataFrame) -> DataFrame:
+    """The rows of ``daily_reports``, with an aggregate per column: only the columns a job uses are shuffled."""
+    latest = [F.max_by(c, "line_no").alias(c) for c in PARSED_COLUMNS if c not in ("file", "report_date", "line_no")]
+    rows = parsed.groupBy("file", "report_date").agg(
+        F.max("line_no").alias("line_no"), *latest, F.count(F.lit(1)).cast("int").alias("versions"))
+    return rows.select(*PARSED_COLUMNS, "versions")
+
+
 def daily_reports(parsed: DataFrame) -> DataFrame:
     """One row per (file, report_date): the valid line with the greatest line_no.
 

@@ -22,6 +22,11 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
     w.save(path)
 
 
+def replace_partitions(df: DataFrame, path: str, partition_by: str) -> None:
+    """Replace the partitions of a table that ``df`` has rows for; the files of all others stay."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(path)
+
+
 def write_sorted_text(df: DataFrame, line_col: str, order: Sequence[Column], path: str) -> None:
     """Write one text line per row, in ``order``, without a header."""
     df.orderBy(*order).select(F.col(line_col).alias("value")).write.mode("overwrite").text(path)
