@@ -5,22 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count of a data-derived side that is shipped to every executor.
-DEFAULT_BROADCAST_ROWS = 100_000
+# Largest data-derived side, as JSON text, that is shipped to every executor.
+BROADCAST_BYTES = 64 << 20
 
 
-def fits(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def measure(df: DataFrame) -> tuple[int, int]:
+    """Row count of ``df`` and its size as JSON text, from one aggregation."""
+    size = F.sum(F.length(F.to_json(F.struct("*"))))
+    rows, size = df.agg(F.count(F.lit(1)), F.coalesce(size, F.lit(0))).first()
+    return rows, size
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it is provably small.
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast when it is measured to be small.
 
     Beyond the bound the plain DataFrame is returned and Spark plans a shuffle
     join (sort-merge, with AQE splitting skewed partitions).
     """
-    return F.broadcast(df) if fits(df, max_rows) else df
+    return F.broadcast(df) if measure(df)[1] <= max_bytes else df
 
 
 def fixed_lookup(df: DataFrame) -> DataFrame:

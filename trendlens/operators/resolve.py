@@ -32,31 +32,42 @@ def alias_resolution(strings: DataFrame, aliases: DataFrame) -> DataFrame:
 
 
 def name_substrings(countries: DataFrame) -> DataFrame:
-    """Every substring of every country name: ``substring, country_code``."""
-    c = countries.select("country_code", "country_name").where(F.length("country_name") > 0)
-    starts = c.select("country_code", "country_name",
-                      F.explode(F.sequence(F.lit(1), F.length("country_name"))).alias("_start"))
-    subs = starts.select("country_code", "country_name", "_start",
-                         F.explode(F.sequence(F.lit(1), F.length("country_name") - F.col("_start") + 1)).alias("_len"))
-    return subs.select(F.substring(F.col("country_name"), F.col("_start"), F.col("_len")).alias("substring"),
-                       "country_code").distinct()
+    """``countries`` once for every distinct substring of the country's name, in ``substring``."""
+    c = countries.where(F.length("country_name") > 0)
+    starts = c.select("*", F.explode(F.sequence(F.lit(1), F.length("country_name"))).alias("_start"))
+    subs = starts.select("*", F.explode(F.sequence(F.lit(1), F.length("country_name") - F.col("_start") + 1)).alias("_len"))
+    return subs.withColumn("substring", F.substring(F.col("country_name"), F.col("_start"), F.col("_len"))).drop(
+        "_start", "_len").distinct()
+
+
+def country_matches(countries: DataFrame, aliases: DataFrame) -> DataFrame:
+    """``country, country_code, continent`` for every string that names a country.
+
+    One row per string; its size is fixed by the two lookup tables.
+    """
+    target = F.struct("_p", "country_code", continent_label(F.col("continent_code")).alias("continent")).alias("target")
+    found = [rows.withColumn("_p", F.lit(priority)).select(F.col(name).alias("country"), target) for rows, name, priority in [
+        (countries, "country_code", PRIORITY_CODE), (countries, "country_name", PRIORITY_NAME),
+        (name_substrings(countries), "substring", PRIORITY_SUBSTRING)]]
+    plain = found[0].unionByName(found[1]).unionByName(found[2])
+    replaced = aliases.select("alias", F.col("country_code").alias("country"))
+    aliased = replaced.join(plain, "country").select(F.col("alias").alias("country"), "target")
+    rest = plain.join(aliases.select(F.col("alias").alias("country")), "country", "left_anti")
+    best = rest.unionByName(aliased).groupBy("country").agg(F.min("target").alias("target"))
+    return best.select("country", "target.country_code", "target.continent")
+
+
+def resolve_rows(rows: DataFrame, countries: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Add ``country_code`` and ``continent`` to rows with a ``country`` string; null where it names no country.
+
+    The rows stay where they are: the matches are broadcast.
+    """
+    return rows.join(fixed_lookup(country_matches(countries, aliases)), "country", "left")
 
 
 def resolve_strings(strings: DataFrame, countries: DataFrame, aliases: DataFrame) -> DataFrame:
     """``country, country_code, continent`` for each distinct string in ``strings.country``."""
-    s = alias_resolution(strings.select("country").distinct(), aliases)
-    by_code = countries.select(F.col("country_code").alias("resolved"), "country_code",
-                               F.lit(PRIORITY_CODE).alias("_p"))
-    by_name = countries.select(F.col("country_name").alias("resolved"), "country_code",
-                               F.lit(PRIORITY_NAME).alias("_p"))
-    by_sub = name_substrings(countries).select(F.col("substring").alias("resolved"), "country_code",
-                                               F.lit(PRIORITY_SUBSTRING).alias("_p"))
-    candidates = by_code.unionByName(by_name).unionByName(by_sub)
-    matches = s.join(fixed_lookup(candidates), "resolved", "inner")
-    best = matches.groupBy("country").agg(F.min(F.struct("_p", "country_code")).alias("_best"))
-    out = s.join(best, "country", "left").select("country", F.col("_best.country_code").alias("country_code"))
-    continents = countries.select("country_code", continent_label(F.col("continent_code")).alias("continent"))
-    return out.join(fixed_lookup(continents), "country_code", "left").select("country", "country_code", "continent")
+    return resolve_rows(strings.select("country").distinct(), countries, aliases)
 
 
 def display_names(strings: DataFrame, countries: DataFrame) -> DataFrame:

@@ -35,25 +35,19 @@ def daily_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.daily_values(parsed_rows(spark, data_dir))
 
 
-def increments(daily: DataFrame) -> DataFrame:
-    """Forward daily increments of the cumulative counters, per file."""
-    inc = D.forward_increments(daily.select("file", "report_date", *INCREMENT_COUNTERS),
+def increments(daily: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Forward daily increments of the cumulative counters, per file; ``keep`` names further columns to carry."""
+    inc = D.forward_increments(daily.select("file", "report_date", *keep, *INCREMENT_COUNTERS),
                                ["file"], "report_date", INCREMENT_COUNTERS)
-    return inc.select("file", "report_date", *[f"inc_{c}" for c in INCREMENT_COUNTERS])
-
-
-def feed_continents(daily: DataFrame, countries_df: DataFrame) -> DataFrame:
-    """``file, report_date, continent`` from the feed's 3-letter country field."""
-    look = countries_df.select(F.col("country_code3").alias("country"),
-                               continent_label(F.col("continent_code")).alias("continent"))
-    return daily.select("file", "report_date", "country").join(fixed_lookup(look), "country", "left")
+    return inc.select("file", "report_date", *keep, *[f"inc_{c}" for c in INCREMENT_COUNTERS])
 
 
 def increments_with_continent(spark: SparkSession, data_dir: str) -> DataFrame:
-    daily = daily_rows(spark, data_dir)
-    inc = increments(daily)
-    cont = feed_continents(daily, countries(spark, data_dir)).select("file", "report_date", "continent")
-    return with_iso_week(inc.join(cont, ["file", "report_date"], "left"), "report_date")
+    """Daily increments with ISO week and the continent of the feed's 3-letter country field."""
+    look = countries(spark, data_dir).select(F.col("country_code3").alias("country"),
+                                             continent_label(F.col("continent_code")).alias("continent"))
+    inc = increments(daily_rows(spark, data_dir), keep=("country",))
+    return with_iso_week(inc.join(fixed_lookup(look), "country", "left"), "report_date")
 
 
 # ---------------------------------------------------------------- parsing
@@ -164,8 +158,12 @@ def new_positive_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every day of each feed's span; missing days linearly interpolated between present days."""
-    cols = INCREMENT_COUNTERS
-    d = daily_rows(spark, data_dir).select("file", "report_date", *[F.col(c).cast("double").alias(c) for c in cols])
+    return with_missing_days(daily_rows(spark, data_dir), INCREMENT_COUNTERS)
+
+
+def with_missing_days(daily: DataFrame, cols: list[str]) -> DataFrame:
+    """``file, report_date``, the counters ``cols`` and ``imputed`` for every day of each feed's span."""
+    d = daily.select("file", "report_date", *[F.col(c).cast("double").alias(c) for c in cols])
     w = Window.partitionBy("file").orderBy(F.unix_date("report_date"))
     n = d.withColumn("_b", F.lead("report_date").over(w))
     for c in cols:
@@ -222,15 +220,7 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed file: line counts by kind and the reporting span."""
-    lines = report_lines(spark, data_dir)
-    total = lines.groupBy("file").agg(F.count(F.lit(1)).cast("int").alias("lines"))
-    valid = S.parse_report_lines(lines).groupBy("file").agg(
-        F.count(F.lit(1)).cast("int").alias("valid"), F.count_distinct("report_date").cast("int").alias("days"),
-        F.min("report_date").alias("first_date"), F.max("report_date").alias("last_date"))
-    invalid = S.quarantine_report_lines(lines).groupBy("file").agg(F.count(F.lit(1)).cast("int").alias("invalid"))
-    out = total.join(valid, "file", "left").join(invalid, "file", "left").fillna(0, ["valid", "days", "invalid"])
-    out = out.withColumn("headers", (F.col("lines") - F.col("valid") - F.col("invalid")).cast("int"))
-    return out.select("file", "lines", "headers", "valid", "invalid", "days", "first_date", "last_date")
+    return S.line_counts(report_lines(spark, data_dir))
 
 
 # ---------------------------------------------------------------- weekly reports

@@ -2,8 +2,8 @@
 
 The common path is lines -> header schema -> valid lines -> latest line per
 location -> long rows ``(location, province, country, date, value)``.
-Country strings are resolved once per distinct string, never per row, and
-joined back by equi-join.
+Country strings are looked up in a broadcast table of all strings that name a
+country, so attaching a continent shuffles nothing.
 """
 
 from __future__ import annotations
@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlens.functions.dates import week_start, with_iso_week
+from trendlens.functions.dates import iso_week, iso_year, week_start, with_iso_week
 from trendlens.operators import daily as D
 from trendlens.operators.joins import fixed_lookup
 from trendlens.operators.ranking import global_rank, top_k, top_k_per_group
-from trendlens.operators.resolve import alias_resolution, display_names, resolve_strings
+from trendlens.operators.resolve import alias_resolution, display_names, resolve_rows, resolve_strings
 from trendlens.operators.stats import summary_stats
 from trendlens.operators.trend import slopes
 from trendlens.session import new_work_dir
@@ -43,22 +43,20 @@ def resolved_countries(spark: SparkSession, data_dir: str, long: DataFrame) -> D
     return resolve_strings(country_strings(long), countries(spark, data_dir), country_aliases(spark, data_dir))
 
 
-def with_continent(spark: SparkSession, data_dir: str, df: DataFrame, long: DataFrame | None = None) -> DataFrame:
-    """Attach the continent of each row's country string (null when unresolved)."""
-    base = df if long is None else long
-    res = resolved_countries(spark, data_dir, base).select("country", "continent")
-    return df.join(res, "country", "left")
-
-
-def location_countries(long: DataFrame) -> DataFrame:
-    """One row per location with its country string (all rows of a location share it)."""
-    return long.groupBy("location").agg(F.first("country").alias("country"))
+def with_continent(spark: SparkSession, data_dir: str, df: DataFrame) -> DataFrame:
+    """Attach country code and continent of each row's country string (null when unresolved)."""
+    return resolve_rows(df, countries(spark, data_dir), country_aliases(spark, data_dir))
 
 
 def trend_slopes_of(long: DataFrame) -> DataFrame:
     return slopes(long, ["location"], "date", "value").select("location", "n", "slope")
 
 
+def slopes_with_continent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Slope and continent of each location; all rows of a location share its country string."""
+    return with_continent(spark, data_dir, slopes(long_rows(spark, data_dir), ["location", "country"], "date", "value"))
+
+
 def top_trend_rows(long: DataFrame, k: int) -> DataFrame:
     """Every row of the k locations with the steepest slope (ties by location)."""
     top = top_k(trend_slopes_of(long), k, trend_order()).select("location", "slope")
@@ -127,10 +125,10 @@ def country_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def unresolved_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Country strings with no continent, with their location and row counts."""
     long = long_rows(spark, data_dir)
-    res = resolved_countries(spark, data_dir, long).where(F.col("continent").isNull())
     counts = long.where(F.col("country").isNotNull()).groupBy("country").agg(
         F.count_distinct("location").alias("locations"), F.count(F.lit(1)).alias("rows"))
-    return res.join(counts, "country", "inner").select("country", "country_code", "locations", "rows")
+    return with_continent(spark, data_dir, counts).where(F.col("continent").isNull()).select(
+        "country", "country_code", "locations", "rows")
 
 
 # ---------------------------------------------------------------- totals
@@ -143,9 +141,7 @@ def weekly_continent_stats_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def series_totals_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    long = long_rows(spark, data_dir)
-    res = resolved_countries(spark, data_dir, long).select("country", "country_code")
-    rows = long.join(res, "country", "left")
+    rows = with_continent(spark, data_dir, long_rows(spark, data_dir))
     return rows.groupBy("country_code", "date").agg(F.count(F.lit(1)).alias("locations"),
                                                      F.sum("value").alias("total"))
 
@@ -222,9 +218,7 @@ def top_trend_weekly_stats_by_country(spark: SparkSession, data_dir: str, k: int
 
 def top_trend_per_continent(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k steepest-growing locations within each continent."""
-    long = long_rows(spark, data_dir)
-    s = trend_slopes_of(long).join(location_countries(long), "location", "left")
-    s = with_continent(spark, data_dir, s, long)
+    s = slopes_with_continent(spark, data_dir)
     top = top_k_per_group(s, ["continent"], k, trend_order())
     return top.select("continent", F.col("rank").cast("int").alias("rank"), "location", "slope")
 
@@ -235,6 +229,25 @@ def weekly_trend_slopes(spark: SparkSession, data_dir: str) -> DataFrame:
     return slopes(long, ["location", "iso_year", "week"], "date", "value")
 
 
+def top_trend_stability(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+    """How many of each ISO week's k steepest locations were among the k steepest of the week before.
+
+    Only weeks whose preceding calendar week has slopes too give a row.
+    """
+    long = long_rows(spark, data_dir).withColumn("monday", week_start(F.col("date")))
+    weekly = slopes(long, ["location", "monday"], "date", "value").where(F.col("slope").isNotNull())
+    top = top_k_per_group(weekly, ["monday"], k, trend_order())
+    # Each location stands in its own week and, as a predecessor, in the next one.
+    uses = F.explode(F.array(F.struct("monday", F.lit(True).alias("now")),
+                             F.struct(F.date_add("monday", 7).alias("monday"), F.lit(False).alias("now"))))
+    seen = top.select("location", uses.alias("_u")).groupBy("_u.monday", "location").agg(
+        F.bool_or("_u.now").alias("now"), F.bool_or(~F.col("_u.now")).alias("before"))
+    out = seen.groupBy("monday").agg(F.count_if("now").alias("locations"), F.count_if("before").alias("prev_locations"),
+                                     F.count_if(F.col("now") & F.col("before")).alias("overlap"))
+    out = out.where((F.col("locations") > 0) & (F.col("prev_locations") > 0)).withColumnRenamed("monday", "date")
+    return with_iso_week(out, "date").select("iso_year", "week", "locations", "prev_locations", "overlap")
+
+
 def series_daily_increments_of(long: DataFrame) -> DataFrame:
     inc = D.forward_increments(long.select("location", "country", "date", "value"), ["location"], "date", ["value"])
     return inc.withColumnRenamed("inc_value", "increment")
@@ -248,7 +261,7 @@ def series_daily_increments(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_series_increment_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly statistics of series' daily increments per continent."""
     long = long_rows(spark, data_dir)
-    inc = with_continent(spark, data_dir, series_daily_increments_of(long), long)
+    inc = with_continent(spark, data_dir, series_daily_increments_of(long))
     return weekly_stats(inc, "increment", with_n=True).select(
         "iso_year", "week", "continent", "n", "mean", "stddev", "min", "max")
 
@@ -267,6 +280,30 @@ def doubling_time(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.datediff("last_date", "half_date").cast("int").alias("doubling_days"))
 
 
+def weekly_doubling_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days each location's count took to double, as of its last day in every ISO week.
+
+    A location's days, as many as the header has, are gathered once; the
+    weeks are cut from them without another join.
+    """
+    days = long_rows(spark, data_dir).groupBy("location").agg(
+        F.sort_array(F.collect_list(F.struct("date", "value"))).alias("days"))
+
+    def closes_week(day, i):
+        following = F.get(F.col("days"), i + 1)["date"]
+        return (day["value"] > 0) & (following.isNull() | (week_start(following) != week_start(day["date"])))
+
+    def doubled(last):
+        halves = F.filter("days", lambda day: (day["date"] < last["date"]) & (day["value"] <= last["value"] / 2))
+        return F.struct(last["date"].alias("last_date"), last["value"].alias("last_value"),
+                        F.array_max(F.transform(halves, lambda day: day["date"])).alias("half_date"))
+
+    weeks = days.select("location", F.inline(F.transform(F.filter("days", closes_week), doubled)))
+    return weeks.select("location", iso_year(F.col("last_date")).alias("iso_year"), iso_week(F.col("last_date")).alias("week"),
+                        "last_date", "last_value", "half_date",
+                        F.datediff("last_date", "half_date").cast("int").alias("doubling_days"))
+
+
 def first_case_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """First date with a positive cumulative count per location."""
     long = long_rows(spark, data_dir).where(F.col("value") > 0)
@@ -315,9 +352,7 @@ def pooled_week_values(spark: SparkSession, data_dir: str, k: int = 100) -> Data
 
 def approx_slope_quantiles_by_continent(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate quartiles of location slopes per continent."""
-    long = long_rows(spark, data_dir)
-    s = trend_slopes_of(long).join(location_countries(long), "location", "left")
-    s = with_continent(spark, data_dir, s, long)
+    s = slopes_with_continent(spark, data_dir)
     g = s.groupBy("continent").agg(F.count(F.lit(1)).alias("n"),
                                    F.percentile_approx("slope", [0.25, 0.5, 0.75], accuracy).alias("_q"))
     return g.select("continent", "n", F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"))

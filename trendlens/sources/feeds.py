@@ -8,8 +8,8 @@ with the first rule it breaks.
 
 Scale: validation is a narrow projection of each line.  Header detection does
 not shuffle the valid lines: a valid line can only be a header when its file's
-line 0 itself passes validation, so valid lines are anti-joined against that
-(normally empty, size-checked) set.  Only invalid lines, a small share, are
+line 0 itself passes validation.  That set is looked up first; it is normally
+empty, and then no join is needed.  Only invalid lines, a small share, are
 matched against the per-file headers.
 """
 
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.functions import text as T
-from trendlens.operators.joins import broadcast_if_small
+from trendlens.operators.joins import BROADCAST_BYTES, measure
 
 # Field names of a data line, in order.
 FEED_FIELDS = [
@@ -158,14 +158,22 @@ def parse_report_lines(lines: DataFrame, headers: DataFrame | None = None) -> Da
     ``headers`` (``file, text``) gives the cleaned line 0 of each file when it
     is not among ``lines`` (incremental loads); by default it is taken from them.
     """
-    checked = _parsed_valid(lines).join(_odd_headers(lines, headers), ["file", "text"], "left_anti")
-    return _typed(checked)
+    return _typed(_valid_data(lines, headers))
 
 
-def _odd_headers(lines: DataFrame, headers: DataFrame | None) -> DataFrame:
-    """Size-checked headers that pass validation as data (normally none)."""
-    return broadcast_if_small(_valid_looking_headers_of(headers) if headers is not None
-                              else _valid_looking_headers(lines))
+def _odd_headers(lines: DataFrame, headers: DataFrame | None) -> DataFrame | None:
+    """Size-checked headers that pass validation as data; None when there are none, as in most feeds."""
+    odd = _valid_looking_headers(lines) if headers is None else _valid_looking_headers_of(headers)
+    rows, size = measure(odd)
+    if not rows:
+        return None
+    return F.broadcast(odd) if size <= BROADCAST_BYTES else odd
+
+
+def _valid_data(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+    """Valid lines that aren't copies of their file's header."""
+    valid, odd = _parsed_valid(lines), _odd_headers(lines, headers)
+    return valid if odd is None else valid.join(odd, ["file", "text"], "left_anti")
 
 
 def invalid_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
@@ -185,19 +193,36 @@ def quarantine_report_lines(lines: DataFrame, headers: DataFrame | None = None)
 
 def non_header_lines(lines: DataFrame) -> DataFrame:
     """``file, line_no, text, reason`` of every line that is not a header."""
-    valid = _parsed_valid(lines).join(_odd_headers(lines, None), ["file", "text"], "left_anti")
+    valid = _valid_data(lines)
     bad = invalid_lines(lines).where(~F.col("is_header"))
     cols = ["file", "line_no", "text", "reason"]
     return valid.select(*cols).unionByName(bad.select(*cols))
 
 
-def header_line_counts(lines: DataFrame) -> DataFrame:
-    """Header lines per file (line 0 included): ``file, headers``."""
-    bad_headers = invalid_lines(lines).where(F.col("is_header")).select("file", "line_no")
-    odd = _valid_looking_headers(lines)
-    odd_headers = (_parsed_valid(lines)
-                   .join(broadcast_if_small(odd), ["file", "text"], "left_semi").select("file", "line_no"))
-    return bad_headers.unionByName(odd_headers).groupBy("file").agg(F.count(F.lit(1)).cast("int").alias("headers"))
+def line_counts(lines: DataFrame) -> DataFrame:
+    """Per file: line counts by kind, distinct report days and their span.
+
+    Each line is read and classified once.  Valid lines are counted by day and
+    the few others by text, which also tells headers: copies of line 0.
+    """
+    valid = lines.withColumn("text", F.coalesce(T.clean_feed_line(F.col("line")), F.lit(""))).withColumn(
+        "_valid", F.coalesce(is_valid_line(F.col("line")), F.lit(False)))
+    odd = _odd_headers(lines, None)
+    if odd is not None:
+        valid = valid.join(odd.withColumn("_odd", F.lit(True)), ["file", "text"], "left").withColumn(
+            "_valid", F.col("_valid") & F.col("_odd").isNull())
+    day = F.when(F.col("_valid"), F.col("text").substr(1, 10).try_cast("date"))
+    kinds = valid.select("file", "line_no", day.alias("day"), F.when(~F.col("_valid"), F.col("text")).alias("text"))
+    kinds = kinds.groupBy("file", "day", "text").agg(F.count(F.lit(1)).alias("n"), F.min("line_no").alias("first"))
+    header = F.col("day").isNull() & (F.col("first") == 0)
+
+    def total(kind):
+        return F.sum(F.when(kind, F.col("n")).otherwise(0)).cast("int")
+
+    return kinds.groupBy("file").agg(
+        F.sum("n").cast("int").alias("lines"), total(header).alias("headers"), total(F.col("day").isNotNull()).alias("valid"),
+        total(F.col("day").isNull() & ~header).alias("invalid"), F.count("day").cast("int").alias("days"),
+        F.min("day").alias("first_date"), F.max("day").alias("last_date"))
 
 
 def merge_daily(table: DataFrame, delta: DataFrame) -> DataFrame:
