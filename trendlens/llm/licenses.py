@@ -91,22 +91,35 @@ def _plain(sentence: str) -> list[str]:
     return [p for p in (re.sub(r"[\W_]+", " ", part.lower()).strip() for part in parts) if p]
 
 
+def _marks() -> tuple[dict[str, str], dict[str, str]]:
+    """A character for each part of the known sentences, none for blank parts, and the sentence that a run of characters names."""
+    marks, names = {"": ""}, {}
+    for name, known in SENTENCES.items():
+        for sentence in known:
+            names["".join(marks.setdefault(part, chr(0xE000 + len(marks))) for part in _plain(sentence))] = name
+    return marks, names
+
+
 def scan_licenses(docs: DataFrame) -> DataFrame:
     """Columns ``doc_id``, ``sentences`` and ``licenses``, one row per input row.
 
     ``sentences`` names the known sentences in the order in which they stand in
     the text; ``licenses`` lists the licences whose rules they fulfil.  Both are
-    empty where nothing is found, as for null and empty texts.  A sentence may
+    empty where nothing is found, as for null and empty texts.  Of a sentence
+    with marks inside, such as a colon, all parts must follow each other.  It may
     run over several lines or fill one line; a title before it on a line of its
     own does no harm.  Repeated rows stay, other columns are left out.
     """
-    names = {plain: name for name, known in SENTENCES.items() for sentence in known for plain in _plain(sentence)[-1:]}
-    known, labels = F.array(*map(F.lit, names)), F.array(*map(F.lit, names.values()))
-    name_of = lambda text: F.get(labels, F.array_position(known, normalised(text)).cast("int") - 1)
-    # First the whole sentence; if it isn't known, its lines.
-    found = lambda sentence: F.when(name_of(sentence).isNotNull(), F.array(name_of(sentence))).when(
-        F.contains(sentence, F.lit("\n")), F.transform(F.split(sentence, "\n"), name_of)).otherwise(F.array().cast("array<string>"))
-    sentences = F.array_compact(F.flatten(F.transform(F.split(F.coalesce("text", F.lit("")), SENTENCE_END), found)))
+    marks, names = _marks()
+    known, signs = F.array(*map(F.lit, marks)), F.array(*map(F.lit, marks.values()))
+    runs, labels = F.array(*map(F.lit, names)), F.array(*map(F.lit, names.values()))
+    sign_of = lambda text: F.get(signs, F.array_position(known, normalised(text)).cast("int") - 1)
+    # First the whole part; if it isn't known, its lines. Unknown ones leave a space, so that known parts on both sides don't meet.
+    lines = lambda part: F.array_join(F.transform(F.split(part, "\n"), lambda line: F.coalesce(sign_of(line), F.lit(" "))), "")
+    found = lambda part: F.coalesce(sign_of(part), F.when(F.contains(part, F.lit("\n")), lines(part)), F.lit(" "))
+    signed = F.array_join(F.transform(F.split(F.coalesce("text", F.lit("")), SENTENCE_END), found), "")
+    whole = F.regexp_extract_all(signed, F.lit("|".join(sorted(names, key=len, reverse=True))), F.lit(0))
+    sentences = F.transform(whole, lambda run: F.get(labels, F.array_position(runs, run).cast("int") - 1))
     scanned = docs.select("doc_id", sentences.alias("sentences"))
 
     line = F.concat(F.lit(" "), F.array_join("sentences", "  "), F.lit(" "))
