@@ -59,6 +59,19 @@ def test_neighbours(spark):
     assert nearest_neighbours(df, df.limit(0)).collect() == []
 
 
+def test_neighbours_far_from_all_others(spark):
+    rng, rows = np.random.default_rng(6), []
+    for length in range(8, 24):  # a tight cluster of each length, and one vector opposite to it
+        rows += [(100 * length + i, (1 + rng.normal(size=length) / 50).tolist()) for i in range(3 + length % 8)] + [(100 * length + 99, [-1.0] * length)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    want = set()
+    for i, v in rows:
+        near = sorted((-c, j) for j, w in rows if i % 100 == 99 and j != i and (c := cosine(v, w)) is not None)[:5]
+        want |= {(i, rank, j) for rank, (_, j) in enumerate(near, 1)}
+    got = nearest_neighbours(df, df.where("vec_id % 100 = 99")).collect()
+    assert len(got) == len(want) and {(r.query_id, r["rank"], r.vec_id) for r in got} == want
+
+
 def test_boundaries_are_the_best():
     rng = np.random.default_rng(2)
     for _ in range(30):

@@ -9,6 +9,8 @@ The candidates of all tables are compared with the query in full.
 How many cells to visit depends on the data.  With 64 independent components,
 where the nearest vectors are at a cosine of 0.4 only, two tables and 160 cells
 find 95 of 100 true neighbours; closer neighbours are found in fewer cells.
+Queries that find too few vectors there, as in small tables or far from all
+others, are compared with every vector.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 from trendlens.llm.vectors import block, blocks_of, by_length, matrix, projections, units, usable
 from trendlens.llm.words import mix
 from trendlens.operators.ranking import top_k_per_group
+from trendlens.session import checkpoint_root
 
 LINES = 6
 STEP = 2.0
@@ -98,6 +101,28 @@ def _search(k: int):
     return found
 
 
+def _sizes(index: DataFrame, asked: DataFrame) -> DataFrame:
+    """For each cell that holds vectors and is visited, the number of blocks of both."""
+    return blocks_of(index, "blocks").join(blocks_of(asked, "query_blocks"), "cell")
+
+
+def _compared(index: DataFrame, asked: DataFrame, sizes: DataFrame, k: int) -> DataFrame:
+    """The nearest vectors of each query by block: every block of a cell's vectors meets every block of the queries that visit it."""
+    index = (index.join(sizes, "cell").withColumn("own", block("vec_id", "blocks"))
+             .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("query_blocks") - 1))))
+    asked = (asked.join(sizes, "cell").withColumn("with", block("vec_id", "query_blocks"))
+             .withColumn("own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
+    key, columns = ["cell", "own", "with"], ["cell", "own", "with", "vec_id", "embedding"]
+    return index.select(columns).groupBy(key).cogroup(asked.select(columns).groupBy(key)).applyInArrow(
+        _search(k), "query_id long, vec_id long, score double")
+
+
+def _best(found: DataFrame, k: int) -> DataFrame:
+    merged = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return merged.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+
 def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, k: int = 5, tables: int = 2, probes: int = 160) -> DataFrame:
     """Columns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` (cosine), at most ``k`` rows per query.
 
@@ -106,23 +131,24 @@ def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, k: int = 5, ta
     and rows without id take no part, and vectors of different lengths don't
     meet.  Of vectors that are exact copies, only the k + 1 smallest ids can be
     among a query's nearest, so only these are searched.  Repeated queries count
-    once.
+    once.  A query has fewer than ``k`` rows only if there are no more candidates.
     """
     kind = embeddings.schema["embedding"].dataType.simpleString()
     keyed = f"cell long, vec_id long, embedding {kind}"
     good = usable("embedding") & F.col("vec_id").isNotNull()
     searched = top_k_per_group(embeddings.where(good).select("vec_id", "embedding").distinct(), ["embedding"], k + 1, [F.col("vec_id")])
+    queries = queries.where(good).select("vec_id", "embedding").distinct()
     index = searched.select("vec_id", "embedding").mapInArrow(_hashed(tables, 1), keyed)
-    asked = queries.where(good).select("vec_id", "embedding").distinct().mapInArrow(_hashed(tables, probes), keyed)
-    sizes = blocks_of(index, "blocks").join(blocks_of(asked, "query_blocks"), "cell")
-    # Every block of a cell's vectors meets every block of the queries that visit it.
-    index = (index.join(sizes, "cell").withColumn("own", block("vec_id", "blocks"))
-             .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("query_blocks") - 1))))
-    asked = (asked.join(sizes, "cell").withColumn("with", block("vec_id", "query_blocks"))
-             .withColumn("own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
-    key, columns = ["cell", "own", "with"], ["cell", "own", "with", "vec_id", "embedding"]
-    found = index.select(columns).groupBy(key).cogroup(asked.select(columns).groupBy(key)).applyInArrow(
-        _search(k), "query_id long, vec_id long, score double")
-    merged = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return merged.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    asked = queries.mapInArrow(_hashed(tables, probes), keyed)
+    checkpoint_root(embeddings.sparkSession)
+    found = _best(_compared(index, asked, _sizes(index, asked), k), k).checkpoint()
+
+    full = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
+    by_size = [F.size("embedding").cast("long"), "vec_id", "embedding"]
+    short = queries.join(full, "vec_id", "left_anti").select(by_size).toDF("cell", "vec_id", "embedding").checkpoint()
+    if short.isEmpty():
+        return found
+    # One cell for each length, so that these queries meet all vectors; the few sizes are broadcast, as a join by length would gather the vectors.
+    index = searched.select(by_size).toDF("cell", "vec_id", "embedding")
+    rest = _compared(index, short, F.broadcast(_sizes(index, short)), k)
+    return _best(found.select("query_id", "vec_id", "score").unionByName(rest), k)
