@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from trendlens.llm.language import language, train_language_model
 from trendlens.llm.packing import pack_documents
 from trendlens.llm.passages import remove_repeated_passages
-from trendlens.llm.simhash import simhash_groups
+from trendlens.llm.simhash import surplus_rows
 from trendlens.llm.toxicity import toxicity, train_toxicity_model
 from trendlens.session import new_work_dir
 from trendlens.sources.tables import table_path
@@ -33,9 +33,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group whose fingerprints differ in at most 2 bits; rows without id stay."""
-    copies = simhash_groups(docs, shingle=3, max_bits=2).where("doc_id > component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group whose fingerprints differ in at most 2 bits: that with the smallest id, rows without id last.
+
+    ``docs`` is read from files, and a row's place there tells it from others
+    with the same id.
+    """
+    keyed = docs.withColumn("row", F.struct("_metadata.file_path", "_metadata.row_index"))
+    copies = surplus_rows(keyed, shingle=3, max_bits=2)
+    return keyed.join(copies, "row", "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from itertools import combinations, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.llm.components import connected_components
@@ -76,12 +76,14 @@ def _fingerprint(words: list[bytes], shingle: int) -> int:
 
 
 def _fingerprints(shingle: int):
+    """All columns but the text, and ``bits``."""
+
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             data, offsets = text_buffer(batch.column("text"))
             data = LOWER[data].tobytes()
             found = [_fingerprint(data[a:b].split(), shingle) for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.int64())], names=["doc_id", "bits"])
+            yield batch.drop_columns("text").append_column("bits", pa.array(found, pa.int64()))
 
     return rows
 
@@ -140,13 +142,36 @@ def simhash_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> Data
     without ``doc_id`` gets the component of its fingerprint.  Rows with the
     same ``doc_id`` stay separate rows.
     """
+    prints = _checked(docs.select("doc_id", "text"), "doc_id long", shingle, max_bits)
+    owners, least = _firsts(prints, F.col("doc_id"), max_bits)
+    groups = owners.join(least.withColumnRenamed("least", "component_id"), "root").select("bits", "component_id")
+    return prints.join(groups, "bits").select("doc_id", "bits", "component_id")
+
+
+def surplus_rows(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
+    """Column ``row`` of all rows but one of each group that ``simhash_groups`` links.
+
+    ``docs`` has ``doc_id``, ``text`` and ``row``, a struct that no two rows
+    share.  The row with the smallest ``doc_id`` is spared, of several the one
+    with the smallest ``row``; those without ``doc_id`` come last.
+    """
+    kind = docs.schema["row"].dataType.simpleString()
+    prints = _checked(docs.select("doc_id", "row", "text"), f"doc_id long, row {kind}", shingle, max_bits)
+    order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row")
+    spared = _firsts(prints, order, max_bits)[1].select("least.row")
+    return prints.select("row").join(spared, "row", "left_anti")
+
+
+def _checked(docs: DataFrame, columns: str, shingle: int, max_bits: int) -> DataFrame:
     if max_bits not in (1, 2):
         raise ValueError("max_bits must be 1 or 2")
     checkpoint_root(docs.sparkSession)
-    checked = docs.select("doc_id", "text").mapInArrow(_fingerprints(shingle), "doc_id long, bits long")
-    prints = checked.checkpoint()
-    owners = prints.groupBy("bits").agg(F.min("doc_id").alias("first"))
+    return docs.mapInArrow(_fingerprints(shingle), f"{columns}, bits long").checkpoint()
+
+
+def _firsts(prints: DataFrame, order: Column, max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """The group (``root``) of each fingerprint, and the ``least`` value of `order` in each group."""
+    owners = prints.groupBy("bits").agg(F.min(order).alias("first"))
     roots = connected_components(fingerprint_links(owners.select("bits"), max_bits)).withColumnRenamed("node", "bits")
     owners = owners.join(roots, "bits", "left").withColumn("root", F.coalesce("root", "bits"))
-    least = owners.groupBy("root").agg(F.min("first").alias("component_id"))
-    return prints.join(owners.join(least, "root").select("bits", "component_id"), "bits").select("doc_id", "bits", "component_id")
+    return owners, owners.groupBy("root").agg(F.min("first").alias("least"))
