@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.llm.samples import sample_per_class
+from trendlens.operators.joins import broadcast_if_small
 
 ADDRESS = r"://([^/?#]*)([^?#]*)"
 FEATURES = ["url_length", "host_length", "depth", "host_labels", "digit_ratio", "entropy", "parameters", "hyphens",
@@ -55,10 +56,14 @@ def _entropy(text: str) -> Column:
     return F.aggregate(letters, F.lit(0.0), lambda total, c: total - share(c) * F.log2(share(c)))
 
 
+def _suffix() -> Column:
+    return F.substring_index("host", ".", -1)
+
+
 def _spelling(urls: DataFrame) -> DataFrame:
     size = F.greatest(F.length("address"), F.lit(1))
     return urls.withColumns({
-        "suffix": F.substring_index("host", ".", -1),
+        "suffix": _suffix(),
         "url_length": F.length("address").cast("double"),
         "host_length": F.length("host").cast("double"),
         "depth": F.regexp_count("path", F.lit("/+[^/]")).cast("double"),
@@ -67,7 +72,7 @@ def _spelling(urls: DataFrame) -> DataFrame:
         "entropy": F.coalesce(_entropy("address"), F.lit(0.0)),
         "parameters": F.regexp_count("address", F.lit("[?&][^&#]")).cast("double"),
         "hyphens": F.regexp_count("address", F.lit("[-_]")).cast("double"),
-        "suffix_length": F.length(F.substring_index("host", ".", -1)).cast("double"),
+        "suffix_length": F.length(_suffix()).cast("double"),
     })
 
 
@@ -78,7 +83,8 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], per_verdict:
     ``verdict`` is the longest fitting rule's, else ``block`` if the trees give
     a chance of one half or more, ``score``, that the URL is to be blocked.
     They are fitted on about ``per_verdict`` URLs at most of each verdict that a
-    rule gives, chosen by a hash.  If the rules give one verdict only or none, no
+    rule gives, chosen by a hash; how often a suffix is blocked is counted over
+    all of them.  If the rules give one verdict only or none, no
     tree is grown: the others get that verdict, or ``allow``.
 
     Null URLs and those without ``://`` have an empty host and path and are
@@ -98,8 +104,10 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], per_verdict:
         rest = next(iter(verdicts), "allow")
         return judged.select(*columns, F.coalesce("given", F.lit(rest)).alias("verdict"), F.lit(float(rest == "block")).alias("score"))
 
-    # Blocked share of each suffix among the learned URLs, drawn towards one half where there are few.
-    suffixes = F.broadcast(learned.groupBy("suffix").agg(((F.sum("label") + 1) / (F.count("label") + 2)).alias("suffix_blocked")))
+    # Blocked share of each suffix among all URLs that a rule judges, drawn towards one half where there are few.
+    blocked = F.count_if(F.col("given") == "block")
+    suffixes = labelled.groupBy(_suffix().alias("suffix")).agg(((blocked + 1) / (F.count("given") + 2)).alias("suffix_blocked"))
+    suffixes = broadcast_if_small(suffixes.checkpoint())
     share = F.coalesce("suffix_blocked", F.lit(0.5))
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     known = assembler.transform(learned.join(suffixes, "suffix", "left").withColumn("suffix_blocked", share)).select("features", "label")
