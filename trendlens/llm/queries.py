@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlens.llm import bpe, language, licenses, near_vectors, neighbours, packing, passages, simhash, toxicity, urls
+from trendlens.llm import bpe, byte_bpe, language, licenses, near_vectors, neighbours, packing, passages, simhash, toxicity, urls
 from trendlens.sources.tables import table_path
 
 URL_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/")]
@@ -78,6 +78,13 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return coded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def byte_encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its number of byte-level tokens and digests of the token ids and of the bytes decoded from them."""
+    ranks = byte_bpe.read_ranks()
+    coded = byte_bpe.decode_bytes(byte_bpe.encode_bytes(_table(spark, data_dir, "documents"), ranks), ranks)
+    return coded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 5 nearest vectors of every vector whose id is divisible by 50."""
     vectors = _table(spark, data_dir, "embeddings")
