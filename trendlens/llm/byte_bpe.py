@@ -29,7 +29,7 @@ from trendlens.llm.words import slices
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Each Python worker keeps the encodings of so many pieces.
 KEPT_PIECES = 400_000
-#: Seeds of the perfect hash are multiples of this odd number, so that each changes all bits.
+#: Seeds of the perfect hash are multiples of this odd number, so that each spreads a number anew.
 SEED_STEP = 0x1E3779B97F4A7C15
 
 
@@ -54,7 +54,7 @@ class PerfectHash:
             seed, places = 0, []
             while len(set(places)) < len(groups[group]) or any(self.places[p] for p in places):
                 seed += SEED_STEP
-                places = [(number ^ seed) % self.size for number, _ in groups[group]]
+                places = [(number * seed >> 32) % self.size for number, _ in groups[group]]
             self.seeds[group] = seed
             for place, (_, key) in zip(places, groups[group]):
                 self.places[place] = key, items[key]
@@ -67,7 +67,7 @@ class PerfectHash:
         """The key's value, None if it is none of the n keys."""
         number, group = divmod(xxh64_intdigest(key), self.size)
         seed = self.seeds[group]
-        found, value = self.places[-1 - seed if seed < 0 else (number ^ seed) % self.size]
+        found, value = self.places[-1 - seed if seed < 0 else (number * seed >> 32) % self.size]
         return value if found == key else None
 
 
