@@ -14,7 +14,7 @@ from trendlens.llm.byte_bpe import PATTERN, PerfectHash, decode_bytes, encode_by
 
 TEXTS = [
     "", " ", "Hello, World! it's we'll 12345 items", "naïve café ÉCOLE ΑΣ İstanbul ß ﬁ  \n\n x", "<|endoftext|>", "日本語 emoji 👩‍👩‍👧 ​ \u0085x\x1cy\x00z",
-    "a" * 30_000, "ab" * 5000, "the " * 400, "!?!?--__==" * 30, " \t \n" * 500 + "x", "²³½Ⅷ٣ ǅ",
+    "a" * 30_000, "ab" * 5000, "the " * 400, "!?!?--__==" * 30, "a   b", "   x", "  x", "x \n y", "x \n  y", "x  ", "x\n ", "\n  x", " \u00a0 x", " \t \n" * 500 + "x", "²³½Ⅷ٣ ǅ",
 ]
 
 
@@ -32,7 +32,7 @@ def same(library, text):
 
 
 @settings(max_examples=300, deadline=None)
-@given(text=st.one_of(st.text(max_size=60), st.text(alphabet="aehinorst'- \n", max_size=60), st.text(alphabet="éèüßñ thing", max_size=40)))
+@given(text=st.one_of(st.text(max_size=60), st.text(alphabet="aehinorst'- \n", max_size=60), st.text(alphabet="a \n\u00a0", max_size=12), st.text(alphabet="éèüßñ thing", max_size=40)))
 def test_any_text(library, text):
     same(library, text)
 

@@ -15,6 +15,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +28,10 @@ from trendlens.llm.words import slices
 
 #: Contractions, words, numbers, other signs, white space at the end of a line or text, other white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Each Python worker keeps the encodings of so many pieces.
-KEPT_PIECES = 400_000
+#: A space between other white space, or after it at the end: here the pattern may take spaces together.
+WIDE_SPACE = regex.compile(r"\s (?:\s|\Z)")
+#: Each Python worker keeps the encodings of so many pieces and of so many stretches between spaces.
+KEPT_PIECES, KEPT_STRETCHES = 400_000, 800_000
 #: Seeds of the perfect hash are multiples of this odd number, so that each spreads a number anew.
 SEED_STEP = 0x1E3779B97F4A7C15
 
@@ -98,11 +101,10 @@ class Encoder:
     def __init__(self, ranks: bytes, pattern: str) -> None:
         pairs = [line.split() for line in ranks.splitlines() if line]
         tokens = {base64.b64decode(token): int(rank) for token, rank in pairs}
-        self.rank = PerfectHash(tokens).get
-        self.pairs = {token: rank for token, rank in tokens.items() if len(token) == 2}
-        self.longest = max(map(len, tokens))
-        self.pieces = regex.compile(pattern, regex.V1).findall
-        self.known: dict[str, bytes] = {}
+        self.whole, self.joint = PerfectHash(tokens).get, tokens.get
+        self.split = regex.compile(pattern, regex.V1).findall
+        self.pieces: dict[str, bytes] = {}
+        self.stretches: dict[str, bytes] = {}
         names = {rank: token for token, rank in tokens.items()}
         ordered = [names.get(rank, b"") for rank in range(max(names) + 1)]
         self.bytes = np.frombuffer(b"".join(ordered), dtype=np.uint8)
@@ -110,9 +112,9 @@ class Encoder:
 
     def merged(self, piece: bytes) -> list[int]:
         """Token ids of a piece by merging neighbours, the lowest rank first."""
-        size, known, rank_of, longest = len(piece), self.pairs.get, self.rank, self.longest
+        size, rank_of = len(piece), self.joint
         after, before = [*range(1, size + 1), size], [*range(-1, size)]  # where the next and the previous part start
-        heap = [(rank, at, at + 2) for at in range(size - 1) if (rank := known(piece[at : at + 2])) is not None]
+        heap = [(rank, at, at + 2) for at in range(size - 1) if (rank := rank_of(piece[at : at + 2])) is not None]
         heapify(heap)
         while heap:
             _, start, end = heappop(heap)
@@ -120,29 +122,44 @@ class Encoder:
             if middle < 0 or middle >= size or after[middle] != end:
                 continue  # one of the two parts has been merged with another one
             after[start], after[middle], before[end] = end, -1, start
-            joints = ([(before[start], end)] if start else []) + ([(start, after[end])] if end < size else [])
-            for a, b in joints:
-                if b - a <= longest and (rank := rank_of(piece[a:b])) is not None:
-                    heappush(heap, (rank, a, b))
+            if start and (rank := rank_of(piece[before[start] : end])) is not None:
+                heappush(heap, (rank, before[start], end))
+            if end < size and (rank := rank_of(piece[start : after[end]])) is not None:
+                heappush(heap, (rank, start, after[end]))
         out, at = [], 0
         while at < size:
             out.append(rank_of(piece[at : after[at]]))
             at = after[at]
         return out
 
-    def _piece_ids(self, text: str) -> bytes:
-        piece = text.encode()
-        rank = self.rank(piece)
-        return np.array(self.merged(piece) if rank is None else [rank], dtype="<u4").tobytes()
+    def _split_ids(self, text: str) -> bytes:
+        """Token ids of a text that the pattern splits."""
+        pieces, known = self.split(text), self.pieces
+        if len(known) >= KEPT_PIECES:
+            known.clear()
+        for piece in pieces:
+            if piece not in known:
+                data = piece.encode()
+                rank = self.whole(data)
+                ids = self.merged(data) if rank is None else (rank,)
+                known[piece] = pack(f"<{len(ids)}I", *ids)
+        return b"".join(map(known.__getitem__, pieces))
 
     def encode(self, text: str) -> bytes:
-        """Token ids of a text as little-endian unsigned 32-bit integers."""
-        pieces = self.pieces(text)
-        if len(self.known) >= KEPT_PIECES:
-            self.known.clear()
-        for piece in set(pieces).difference(self.known):
-            self.known[piece] = self._piece_ids(piece)
-        return b"".join(map(self.known.__getitem__, pieces))
+        """Token ids of a text as little-endian unsigned 32-bit integers.
+
+        A single space always begins a piece.  So the stretches that spaces
+        separate can be split one by one, and are kept with their ids.
+        """
+        if WIDE_SPACE.search(text):
+            return self._split_ids(text)
+        first, *stretches = text.split(" ")
+        known = self.stretches
+        if len(known) >= KEPT_STRETCHES:
+            known.clear()
+        for stretch in set(stretches).difference(known):
+            known[stretch] = self._split_ids(" " + stretch)
+        return self._split_ids(first) + b"".join(map(known.__getitem__, stretches))
 
     def decode(self, ids: bytes) -> bytes:
         """The tokens' bytes, one after the other."""

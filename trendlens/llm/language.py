@@ -63,18 +63,19 @@ def softmax(scores: np.ndarray) -> np.ndarray:
     return out / out.sum(axis=-1, keepdims=True)
 
 
-def train_language_model(labelled: DataFrame, per_language: int = 600, width: int = 16, epochs: int = 4,
+def train_language_model(labelled: DataFrame, per_language: int = 600, most: int = 12_000, width: int = 16, epochs: int = 4,
                          rate: float = 20.0, lost_share: float = 0.002, seed: int = 7) -> LanguageModel:
     """Fit on columns ``doc_id``, ``text`` and ``lang``.
 
-    About ``per_language`` texts of each language are used at most, chosen by a
-    hash of their id, and each reaches the driver as shares of at most 2^14 buckets.
-    A fifth of them is kept for calibration; ``lost_share`` of it may fall
-    below the threshold, which is one half at most.  Rows without language or letters are left out;
-    without any row the model knows no language.
+    About ``per_language`` texts of each language are used at most, and ``most``
+    of all languages together, chosen by a hash of their id.  Each reaches the
+    driver as shares of at most 2^14 buckets.  A fifth of them is kept for
+    calibration; ``lost_share`` of it may fall below the threshold.  Rows without
+    language or letters are left out; without any row the model knows no language.
     """
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("doc_id", "text", "lang")
-    chosen = sample_per_class(labelled, "lang", ["doc_id"], per_language)
+    known = labelled.select("lang").distinct().count()
+    chosen = sample_per_class(labelled, "lang", ["doc_id"], min(per_language, most // max(1, known)))
     rows = chosen.select("lang", "text").mapInArrow(_bags, "lang string, buckets array<int>, shares array<double>").toArrow()
     names = rows["lang"].to_pylist()
     languages = tuple(sorted(set(names)))
@@ -106,7 +107,7 @@ def train_language_model(labelled: DataFrame, per_language: int = 600, width: in
     heats = np.geomspace(0.05, 20, 60)
     loss = [-np.log(softmax(scores * h)[np.arange(len(held)), labels] + 1e-12).mean() for h in heats]
     scale = heats[int(np.argmin(loss))]
-    threshold = min(0.5, float(np.quantile(softmax(scores * scale).max(axis=1), lost_share, method="lower")))
+    threshold = float(np.quantile(softmax(scores * scale).max(axis=1), lost_share, method="lower"))
     return LanguageModel(languages, table * scale, threshold)
 
 
