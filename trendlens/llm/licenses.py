@@ -53,7 +53,16 @@ SENTENCES = {
     "bsd-names": [
         "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived "
         "from this software without specific prior written permission"],
-    "apache-use": ["You may not use this file except in compliance with the License"],
+    "compliance": ["You may not use this file except in compliance with the License"],
+    "mpl11-notice": ["The contents of this file are subject to the Mozilla Public License Version 1.1 (the \"License\")",
+                     "SPDX-License-Identifier: MPL-1.1"],
+    "cddl-notice": ["The contents of this file are subject to the terms of the Common Development and Distribution License (the \"License\")",
+                    "The contents of this file are subject to the terms of the Common Development and Distribution License, Version 1.0 only "
+                    "(the \"License\")", "SPDX-License-Identifier: CDDL-1.0"],
+    "lgpl21-grant": [
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License "
+        "as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version",
+        "SPDX-License-Identifier: LGPL-2.1-only", "SPDX-License-Identifier: LGPL-2.1-or-later"],
     "gpl-grant": [
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as "
         "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version"],
@@ -63,17 +72,18 @@ SENTENCES = {
     "unlicense-grant": ["This is free and unencumbered software released into the public domain"],
 }
 
-#: Licence and the sentences that it needs, in order.  A rule that starts with all of another's sentences stands before it.
+#: Licence and the sentences that it needs, in order.  A sentence that several licences share, such as "compliance", decides nothing by itself.  A rule that starts with all of another's sentences stands before it.
 RULES = [
     ("MIT", ["mit-grant", "mit-condition"]), ("MIT", ["mit-notice"]),
     ("ISC", ["isc-grant"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]), ("BSD-3-Clause", ["bsd-notice"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
-    ("Apache-2.0", ["apache-notice"]), ("Apache-2.0", ["apache-use"]),
+    ("Apache-2.0", ["apache-notice"]),
     ("GPL-3.0", ["gpl3-notice"]), ("GPL-3.0", ["gpl-grant"]),
     ("GPL-2.0", ["gpl2-notice"]), ("GPL-2.0", ["gpl2-grant"]),
     ("CC-BY-NC-4.0", ["cc-by-nc-notice"]), ("CC-BY-SA-4.0", ["cc-by-sa-notice"]), ("CC-BY-4.0", ["cc-by-notice"]),
-    ("MPL-2.0", ["mpl-notice"]), ("Unlicense", ["unlicense-grant"]),
+    ("MPL-2.0", ["mpl-notice"]), ("MPL-1.1", ["mpl11-notice"]), ("CDDL-1.0", ["cddl-notice"]), ("LGPL-2.1", ["lgpl21-grant"]),
+    ("Unlicense", ["unlicense-grant"]),
 ]
 
 #: A sentence ends at a mark before white space, or at an empty line; "v. 2.0" doesn't end one.
