@@ -8,6 +8,10 @@ totals, quality checks.
 
 from __future__ import annotations
 
+from fractions import Fraction
+from math import ceil
+
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +20,7 @@ from trendlens.operators import daily as D
 from trendlens.operators.joins import fixed_lookup
 from trendlens.operators.ranking import top_k_per_group
 from trendlens.operators.stats import summary_stats, weekly_means
-from trendlens.session import new_work_dir
+from trendlens.session import checkpoint_root, new_work_dir
 from trendlens.sources import feeds as S
 from trendlens.sources.lookup import continent_label
 from trendlens.sources.sinks import write_table
@@ -218,6 +222,27 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
                        F.datediff(F.to_date("received_at"), F.col("report_date")).cast("int").alias("delay_days"))
 
 
+def note_patterns(spark: SparkSession, data_dir: str, min_share: float = 0.001) -> DataFrame:
+    """Sets of note codes that stand together on at least two daily reports and ``min_share`` of those with a code.
+
+    FP-growth shares the notes out by their codes, so no task needs them all.
+    ``lift`` compares a set's share with what chance would give.
+    """
+    checkpoint_root(spark)
+    codes = F.array_distinct(F.filter(F.split("note_en", ";", -1), lambda code: code != ""))
+    notes = daily_rows(spark, data_dir).select(codes.alias("codes")).where(F.size("codes") > 0).checkpoint()
+    total = notes.count()
+    least = max(2, ceil(Fraction(str(min_share)) * total))
+    # Half a note less, as rounding could ask for one more.
+    sets = FPGrowth(itemsCol="codes", minSupport=min(1.0, (least - 0.5) / max(1, total))).fit(notes).freqItemsets
+    single = sets.where(F.size("items") == 1).select(F.col("items")[0].alias("code"), F.col("freq").alias("alone"))
+    several = sets.where((F.size("items") > 1) & (F.col("freq") >= least)).select(F.array_sort("items").alias("codes"), F.col("freq").alias("notes"))
+    shares = several.select("*", F.explode("codes").alias("code")).join(single, "code").groupBy("codes", "notes").agg(
+        F.collect_list(F.col("alone") / total).alias("shares"))
+    by_chance = F.aggregate("shares", F.lit(1.0), lambda product, share: product * share)
+    return shares.select("codes", "notes", (F.col("notes") / total / by_chance).alias("lift"))
+
+
 def feed_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed file: line counts by kind and the reporting span."""
     return S.line_counts(report_lines(spark, data_dir))

@@ -16,6 +16,7 @@ from trendlens.operators import daily as D
 from trendlens.operators.joins import fixed_lookup
 from trendlens.operators.ranking import global_rank, top_k, top_k_per_group
 from trendlens.operators.resolve import alias_resolution, display_names, resolve_rows, resolve_strings
+from trendlens.operators.spelling import nearest_names
 from trendlens.operators.stats import summary_stats
 from trendlens.operators.trend import slopes
 from trendlens.session import new_work_dir
@@ -122,6 +123,13 @@ def country_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return display_names(country_strings(long_rows(spark, data_dir)), countries(spark, data_dir))
 
 
+def misspelt_countries(spark: SparkSession, data_dir: str, max_distance: int = 2) -> DataFrame:
+    """The country that each unresolved country string is nearest to, if a few typing errors can explain it."""
+    names = countries(spark, data_dir).select(F.col("country_name").alias("suggestion"), "country_code").unionByName(
+        country_aliases(spark, data_dir).select(F.col("alias").alias("suggestion"), "country_code"))
+    return nearest_names(resolve_country_names(spark, data_dir).where("country_code IS NULL").select("country"), names, max_distance)
+
+
 def unresolved_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Country strings with no continent, with their location and row counts."""
     long = long_rows(spark, data_dir)
