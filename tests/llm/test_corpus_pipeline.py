@@ -8,9 +8,10 @@ def test_one_row_of_each_group_of_near_duplicates_stays(spark, tmp_path):
     a, b, c, d = (prose(100, seed) for seed in range(4))
     # Id 5 stands for two texts, of which one copies an earlier document; the rows of id 7 are the same.
     rows = [(1, a), (5, a), (5, b), (7, c), (7, c), (7, c), (None, c), (None, d), (None, d.upper())]
-    docs = documents(spark, [text for _, text in rows], [i for i, _ in rows])
+    docs = documents(spark, [text for _, text in rows], [i for i, _ in rows]).selectExpr("*", "'own' AS row", "1 AS doc")
     docs.repartition(3).write.parquet(f"{tmp_path}/documents")
     kept = keep_one_of_near_duplicates(spark, spark.read.parquet(f"{tmp_path}/documents"), str(tmp_path))
     assert kept.columns == docs.columns
+    assert {r.row for r in kept.collect()} == {"own"}
     found = sorted((str(r.doc_id), r.text.lower()) for r in kept.collect())
     assert found == sorted([("1", a), ("5", b), ("7", c), ("None", d)])
