@@ -38,9 +38,9 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
     ``docs`` is read from files, and a row's place there tells it from others
     with the same id.
     """
-    keyed = docs.withColumn("row", F.struct("_metadata.file_path", "_metadata.row_index"))
-    copies = surplus_rows(keyed, shingle=3, max_bits=2)
-    return keyed.join(copies, "row", "left_anti").select(docs.columns)
+    keyed = docs.select(F.struct(*docs.columns).alias("doc"), F.struct("_metadata.file_path", "_metadata.row_index").alias("row"))
+    copies = surplus_rows(keyed.select("doc.doc_id", "doc.text", "row"), shingle=3, max_bits=2)
+    return keyed.join(copies, "row", "left_anti").select("doc.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
