@@ -1,4 +1,4 @@
-"""Connected components of a link table, without gathering a component anywhere."""
+"""Connected components of a link table, by shuffles of its pairs."""
 
 from __future__ import annotations
 
@@ -18,7 +18,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has two BIGINT columns, in any order and with repeats.  Each
     round lets every node point its larger neighbours, then its smaller ones,
     to the smallest node it knows (large-star and small-star).  Only pairs
-    move, so a component may hold any share of all nodes.  Rounds are
+    move, so a component may hold any share of all nodes; those that name the
+    same node meet in one task.  Rounds are
     checkpointed: a lost executor costs one round at most.
     """
     checkpoint_root(links.sparkSession)
