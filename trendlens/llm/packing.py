@@ -49,7 +49,7 @@ def best_boundaries(lengths: Sequence[int], counts: Sequence[int], buckets: int)
 
 
 def pack_documents(docs: DataFrame, max_length: int = 2048, token_budget: int = 16_384, buckets: int = 8,
-                   length: Column | None = None) -> DataFrame:
+                   length: Column | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """Columns ``doc_id``, ``start``, ``length``, ``bucket`` and ``batch``: where each piece of a document goes.
 
     ``length`` gives a document's tokens, by default its words.  Longer
@@ -60,13 +60,13 @@ def pack_documents(docs: DataFrame, max_length: int = 2048, token_budget: int =
 
     A document without tokens, null texts included, keeps one row with length
     0 and neither bucket nor batch.  Repeated rows are packed like any other;
-    columns besides ``doc_id`` are left out.
+    of the columns besides ``doc_id``, only those named in ``keep`` stay.
     """
     length = F.regexp_count("text", F.lit(WORD)) if length is None else length
-    sized = docs.select("doc_id", F.coalesce(length, F.lit(0)).cast("long").alias("tokens"))
-    pieces = sized.select("doc_id", "tokens", F.explode(F.sequence(
+    sized = docs.select("doc_id", F.struct(F.lit(None), *keep).alias("kept"), F.coalesce(length, F.lit(0)).cast("long").alias("tokens"))
+    pieces = sized.select("doc_id", "kept", "tokens", F.explode(F.sequence(
         F.lit(0).cast("long"), F.greatest(F.col("tokens") - 1, F.lit(0)), F.lit(max_length).cast("long"))).alias("start"))
-    pieces = pieces.select("doc_id", "start", F.least(F.col("tokens") - F.col("start"), F.lit(max_length)).alias("length"))
+    pieces = pieces.select("doc_id", "kept", "start", F.least(F.col("tokens") - F.col("start"), F.lit(max_length)).alias("length"))
     histogram = {r["length"]: r["count"] for r in pieces.where("length > 0").groupBy("length").count().collect()}
     lengths = sorted(histogram)
     boundaries = best_boundaries(lengths, [histogram[n] for n in lengths], buckets)
@@ -85,6 +85,6 @@ def pack_documents(docs: DataFrame, max_length: int = 2048, token_budget: int =
     order = Window.partitionBy("bucket", "shard").orderBy("doc_id", "start", "length")
     number = F.floor((F.row_number().over(order) - 1) / F.col("fits"))
     packed = packed.withColumn("batch", F.concat_ws("-", "bucket", "shard", number))
-    columns = ["doc_id", "start", "length", "bucket", "batch"]
+    columns = ["doc_id", "start", "length", "bucket", "batch", *(F.col("kept")[name].alias(name) for name in keep)]
     return packed.select(columns).unionByName(
         placed.where("bucket IS NULL").withColumn("batch", F.lit(None).cast("string")).select(columns))
