@@ -2,7 +2,7 @@
 
 Toxic documents and those in no known language go, one document of each group
 of near duplicates stays, passages that an earlier document holds are cut out,
-and what is left is packed into batches.
+and what is left is encoded and packed into batches.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendlens.llm.byte_bpe import encode_bytes, read_ranks
 from trendlens.llm.language import language, train_language_model
 from trendlens.llm.packing import pack_documents
 from trendlens.llm.passages import remove_repeated_passages
@@ -51,8 +52,16 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Length bucket and batch of every piece of every document."""
-    return pack_documents(docs)
+    """Length bucket and batch of every piece of every document, in byte-level tokens.
+
+    The token ids are written as Parquet first.  ``file`` and ``row`` say where
+    a document's are: in the column ``ids`` (4 bytes each, little-endian) of
+    that file's row, counted from 0.
+    """
+    folder = new_work_dir(spark, "tokens")
+    encode_bytes(docs, read_ranks()).write.parquet(folder)
+    encoded = spark.read.parquet(folder).select("doc_id", "n_tokens", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    return pack_documents(encoded, length=F.col("n_tokens"), keep=["file", "row"])
 
 
 STAGES = [
