@@ -1,7 +1,14 @@
 """Stages from raw documents to training batches on invented texts."""
 
-from corpus_pipeline import keep_one_of_near_duplicates
+import random
+from urllib.parse import unquote, urlparse
+
+import pyarrow.parquet as pq
+
+from corpus_pipeline import keep_one_of_near_duplicates, run
+from tests.llm.test_classifiers import invented
 from tests.llm.texts import documents, prose
+from trendlens.llm.byte_bpe import PATTERN, encoder, read_ranks
 
 
 def test_one_row_of_each_group_of_near_duplicates_stays(spark, tmp_path):
@@ -15,3 +22,47 @@ def test_one_row_of_each_group_of_near_duplicates_stays(spark, tmp_path):
     assert {r.row for r in kept.collect()} == {"own"}
     found = sorted((str(r.doc_id), r.text.lower()) for r in kept.collect())
     assert found == sorted([("1", a), ("5", b), ("7", c), ("None", d)])
+
+
+def packed_texts(rows):
+    """The text of each packed document, put together from its pieces."""
+    codec, out = encoder(read_ranks(), PATTERN), {}
+    for r in sorted(rows, key=lambda r: (r.doc_id, r.start)):
+        ids = pq.read_table(unquote(urlparse(r.file).path))["ids"][r.row].as_py()
+        out[r.doc_id] = out.get(r.doc_id, b"") + ids[4 * r.start : 4 * (r.start + r.length)]
+    return {i: codec.decode(ids).decode() for i, ids in out.items()}
+
+
+def test_all_stages(spark, tmp_path):
+    # Made-up marker words stand for abuse.
+    rng, texts = random.Random(5), {}
+    for i in range(400):
+        words = invented(["aa", "bb"][i % 2], 60 + i % 50, i).split()
+        for _ in range(6 * (i % 5 == 0)):
+            words.insert(rng.randrange(len(words)), rng.choice(["grumbol", "zwackel", "fnord"]))
+        texts[i] = " ".join(words)
+    passage = invented("aa", 60, "shared")
+    texts[502], texts[504] = (f"{invented('aa', 80, i)} {passage} {invented('aa', 80, i + 1)}" for i in (502, 504))
+    texts[506] = texts[2]  # a copy
+    texts[508] = invented("aa", 5000, 508)  # several pieces
+    odd = {600: None, 601: "", 602: " 12 \n"}
+    ids = [*texts, *odd, 4]
+    docs = documents(spark, [*texts.values(), *odd.values(), texts[4]], ids)
+    docs = docs.selectExpr("doc_id", "text", "if(doc_id % 2 = 0, 'aa', 'bb') AS lang", "source", "n_chars", "'own' AS file", "1 AS kept", "2 AS ids")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    docs.selectExpr("doc_id", "int(doc_id < 400 AND doc_id % 5 = 0) AS toxic").distinct().write.parquet(f"{tmp_path}/labels.parquet")
+    rows = run(spark, str(tmp_path)).collect()
+    found = packed_texts(rows)
+    assert not {i for i in found if i < 400 and i % 5 == 0} and not found.keys() & {506, *odd}
+    clean = {i for i in range(400) if i % 5}
+    assert len(clean & found.keys()) >= 0.97 * len(clean)
+    assert all(found[i] == texts[i] for i in clean & found.keys())
+    assert found[502] == texts[502] and passage not in found[504] and found[508] == texts[508]
+    assert [r.start for r in sorted(rows, key=lambda r: r.start) if r.doc_id == 4] == [0]
+    assert all(r.length <= r.bucket <= 2048 for r in rows)
+
+
+def test_no_documents(spark, tmp_path):
+    documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert run(spark, str(tmp_path)).collect() == []
