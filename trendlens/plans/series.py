@@ -17,7 +17,7 @@ from trendlens.operators.joins import fixed_lookup
 from trendlens.operators.ranking import global_rank, top_k, top_k_per_group
 from trendlens.operators.resolve import alias_resolution, display_names, resolve_rows, resolve_strings
 from trendlens.operators.spelling import nearest_names
-from trendlens.operators.stats import summary_stats
+from trendlens.operators.stats import summary_by_level, summary_stats
 from trendlens.operators.trend import slopes
 from trendlens.session import new_work_dir
 from trendlens.sources import series as S
@@ -148,6 +148,13 @@ def weekly_continent_stats_all(spark: SparkSession, data_dir: str) -> DataFrame:
         "iso_year", "week", "continent", "n", "mean", "stddev", "min", "max")
 
 
+def statistics_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly statistics of cumulative counts for every location, country, continent and the world, all from one pass."""
+    rows = with_iso_week(with_continent(spark, data_dir, long_rows(spark, data_dir)), "date")
+    levels = {"continent": "continent", "country": "country_code", "location": "location"}
+    return summary_by_level(rows, ["iso_year", "week"], levels, "world", "value")
+
+
 def series_totals_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = with_continent(spark, data_dir, long_rows(spark, data_dir))
     return rows.groupBy("country_code", "date").agg(F.count(F.lit(1)).alias("locations"),
