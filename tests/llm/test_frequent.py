@@ -1,0 +1,18 @@
+"""Joins by keys that hold very different numbers of rows."""
+
+from pyspark.sql import functions as F
+
+from trendlens.llm import frequent
+
+
+def test_every_row_finds_its_key(spark, monkeypatch):
+    monkeypatch.setattr(frequent, "FREQUENT_KEYS", 2)
+    data = [(None, 1), (0, None), *((k, v) for k in range(6) for v in range(4 ** k // 4))]
+    for kind in ("long", "string"):
+        rows = spark.createDataFrame(data, "key long, value long").withColumn("key", F.col("key").cast(kind))
+        counted = rows.where("key != 3").groupBy("key").agg(F.max("value").alias("most"), F.count(F.lit(1)).alias("n"))
+        got = frequent.join_counted(rows, counted, "key", spread="value")
+        want = rows.join(counted, "key")
+        assert got.columns == want.columns
+        assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+        assert frequent.join_counted(rows.limit(0), counted, "key", spread="value").collect() == []

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendlens.llm.frequent import join_counted
 from trendlens.session import checkpoint_root
 
 
@@ -18,8 +19,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has two BIGINT columns, in any order and with repeats.  Each
     round lets every node point its larger neighbours, then its smaller ones,
     to the smallest node it knows (large-star and small-star).  Only pairs
-    move, so a component may hold any share of all nodes; those that name the
-    same node meet in one task.  Rounds are
+    move, and those of a node with very many neighbours are spread over all
+    tasks, so a component may hold any share of all nodes.  Rounds are
     checkpointed: a lost executor costs one round at most.
     """
     checkpoint_root(links.sparkSession)
@@ -30,11 +31,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     while now != before:
         both = pairs.select(F.col("high").alias("node"), F.col("low").alias("other")).unionByName(
             pairs.select(F.col("low").alias("node"), F.col("high").alias("other")))
-        least = both.groupBy("node").agg(F.min("other").alias("least")).select("node", F.least("node", "least").alias("least"))
-        large = both.join(least, "node").where("other > node").select(F.col("other").alias("high"), F.col("least").alias("low"))
-        least = large.groupBy("high").agg(F.min("low").alias("least"))
-        small = large.join(least, "high").where("low > least").select(F.col("low").alias("high"), F.col("least").alias("low"))
-        pairs = small.unionByName(least.withColumnRenamed("least", "low")).distinct().checkpoint()
+        least = both.groupBy("node").agg(F.least("node", F.min("other")).alias("least"), F.count(F.lit(1)).alias("n"))
+        large = join_counted(both.where("other > node"), least, "node", spread="other").select(
+            F.col("other").alias("high"), F.col("least").alias("low"))
+        least = large.groupBy("high").agg(F.min("low").alias("least"), F.count(F.lit(1)).alias("n"))
+        small = join_counted(large, least, "high", spread="low").where("low > least").select(
+            F.col("low").alias("high"), F.col("least").alias("low"))
+        pairs = small.unionByName(least.select("high", F.col("least").alias("low"))).distinct().checkpoint()
         before, now = now, _state(pairs)
     return pairs.select(F.col("high").alias("node"), F.col("low").alias("root")).unionByName(
         pairs.select(F.col("low").alias("node"), F.col("low").alias("root")).distinct())

@@ -1,0 +1,26 @@
+"""A join by keys of which a few may hold most of the rows."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+#: So many keys at most are broadcast; each of the others holds less than a thousandth of the rows.
+FREQUENT_KEYS = 1000
+
+
+def join_counted(rows: DataFrame, counted: DataFrame, key: str, spread: str) -> DataFrame:
+    """Inner join of ``rows`` with ``counted``, which has one row per key and the key's number of rows, ``n``.
+
+    The most frequent keys are broadcast.  Their rows need no partner from the
+    shuffle, so they go wherever the hash of their column ``spread`` sends them
+    instead of meeting in one task.  Rows without key are left out.
+    """
+    values = F.struct(*(c for c in counted.columns if c != key))
+    often = counted.orderBy(F.desc("n")).limit(FREQUENT_KEYS).select(key, values.alias("often"))
+    seldom = counted.select(F.col(key).alias("place"), values.alias("seldom"))
+    elsewhere = F.xxhash64(spread).cast(rows.schema[key].dataType)
+    placed = rows.where(F.col(key).isNotNull()).join(F.broadcast(often), key, "left").withColumn(
+        "place", F.when(F.col("often").isNotNull(), elsewhere).otherwise(F.col(key)))
+    found = placed.join(seldom, "place", "left").select(*rows.columns, F.coalesce("often", "seldom").alias("found"))
+    return found.where(F.col("found").isNotNull()).select(*rows.columns, "found.*")

@@ -29,6 +29,7 @@ import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendlens.llm.frequent import join_counted
 from trendlens.llm.words import Words, mix, rolling, slices
 
 ANCHOR_WORDS = 4
@@ -51,6 +52,12 @@ def _window_anchors(hashes: np.ndarray, window: int) -> np.ndarray:
 
 
 def _keyed(ids: pa.Array, rows: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
+    """Each key of a row once, as only keys of several documents matter."""
+    order = np.lexsort((keys, rows))
+    rows, keys = rows[order], keys[order]
+    new = np.ones(len(keys), dtype=bool)
+    new[1:] = (keys[1:] != keys[:-1]) | (rows[1:] != rows[:-1])
+    rows, keys = rows[new], keys[new]
     return pa.RecordBatch.from_arrays([ids.take(pa.array(rows)), pa.array(keys.view(np.int64))], names=["doc_id", "key"])
 
 
@@ -65,10 +72,7 @@ def _anchors(window: int):
         for batch in _originals(batches):
             words = Words(batch.column("text"))
             starts = _starts(words, window)
-            at, anchors = words.rows[starts], _window_anchors(words.hashes(), window)[starts]
-            new = np.ones(len(at), dtype=bool)
-            new[1:] = (anchors[1:] != anchors[:-1]) | (at[1:] != at[:-1])
-            yield _keyed(batch.column("doc_id"), at[new], anchors[new])
+            yield _keyed(batch.column("doc_id"), words.rows[starts], _window_anchors(words.hashes(), window)[starts])
 
     return rows
 
@@ -145,19 +149,19 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, spacing: bool =
     """
     texts = docs.select("doc_id", "text", F.struct(*(c for c in docs.columns if c != "text")).alias("row"))
     hashed = docs.select("doc_id", F.sha2("text", 256).alias("whole"))
-    owners = hashed.groupBy("whole").agg(F.min("doc_id").alias("owner"))
-    copies = (hashed.join(owners, "whole").groupBy("doc_id").agg(F.min(F.col("doc_id") > F.col("owner")).alias("copy"))
+    owners = hashed.groupBy("whole").agg(F.min("doc_id").alias("owner"), F.count(F.lit(1)).alias("n"))
+    copies = (join_counted(hashed, owners, "whole", spread="doc_id").groupBy("doc_id").agg(F.min(F.col("doc_id") > F.col("owner")).alias("copy"))
               .where("copy"))
     texts = texts.join(copies, "doc_id", "left")
 
     # Each use reads all columns, so that the partitioned texts are one exchange and not three.
     anchors = texts.mapInArrow(_anchors(window), "doc_id long, key long")
-    shared = anchors.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
-    shared = anchors.join(shared, "key").groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
+    shared = anchors.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = join_counted(anchors, shared, "key", spread="doc_id").groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
 
     windows = texts.join(shared, "doc_id", "left").mapInArrow(_shared_windows(window), "doc_id long, key long")
-    owners = windows.groupBy("key").agg(F.min("doc_id").alias("owner"))
-    repeated = (windows.join(owners, "key").where("doc_id > owner")
+    owners = windows.groupBy("key").agg(F.min("doc_id").alias("owner"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    repeated = (join_counted(windows, owners, "key", spread="doc_id").where("doc_id > owner")
                 .groupBy("doc_id").agg(F.collect_set("key").alias("keys")))
 
     row_type = texts.schema["row"].dataType.simpleString()

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.llm.components import connected_components
+from trendlens.llm.frequent import join_counted
 from trendlens.llm.words import LOWER, slices, text_buffer
 from trendlens.session import checkpoint_root
 
@@ -112,7 +113,7 @@ def fingerprint_links(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     """
     keyed = prints.mapInArrow(_keys, "key long, bits long")
     groups = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    grouped = keyed.join(groups, "key")
+    grouped = join_counted(keyed, groups, "key", spread="bits")
     few = grouped.where(F.col("n") <= PAIRED_GROUP).select("key", "bits")
     pairs = (few.join(few.select("key", F.col("bits").alias("other")), "key").where("bits < other")
              .where(F.bit_count(F.col("bits").bitwiseXOR(F.col("other"))) <= max_bits).select("bits", "other"))
@@ -144,8 +145,9 @@ def simhash_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> Data
     """
     prints = _checked(docs.select("doc_id", "text"), "doc_id long", shingle, max_bits)
     owners, least = _firsts(prints, F.col("doc_id"), max_bits)
-    groups = owners.join(least.withColumnRenamed("least", "component_id"), "root").select("bits", "component_id")
-    return prints.join(groups, "bits").select("doc_id", "bits", "component_id")
+    groups = join_counted(owners.select("root", "bits", "rows"), least, "root", spread="bits").select(
+        "bits", F.col("least").alias("component_id"), F.col("rows").alias("n"))
+    return join_counted(prints, groups, "bits", spread="doc_id").select("doc_id", "bits", "component_id")
 
 
 def surplus_rows(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
@@ -171,7 +173,7 @@ def _checked(docs: DataFrame, columns: str, shingle: int, max_bits: int) -> Data
 
 def _firsts(prints: DataFrame, order: Column, max_bits: int) -> tuple[DataFrame, DataFrame]:
     """The group (``root``) of each fingerprint, and the ``least`` value of `order` in each group."""
-    owners = prints.groupBy("bits").agg(F.min(order).alias("first"))
+    owners = prints.groupBy("bits").agg(F.min(order).alias("first"), F.count(F.lit(1)).alias("rows"))
     roots = connected_components(fingerprint_links(owners.select("bits"), max_bits)).withColumnRenamed("node", "bits")
     owners = owners.join(roots, "bits", "left").withColumn("root", F.coalesce("root", "bits"))
-    return owners, owners.groupBy("root").agg(F.min("first").alias("least"))
+    return owners, owners.groupBy("root").agg(F.min("first").alias("least"), F.count(F.lit(1)).alias("n"))
