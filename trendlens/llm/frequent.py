@@ -5,22 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: So many keys at most are broadcast; each of the others holds less than a thousandth of the rows.
+#: So many keys at most are spread; each of the others holds less than a thousandth of the rows.
 FREQUENT_KEYS = 1000
+#: Into how many parts the rows of such a key are split.
+PARTS = 256
 
 
 def join_counted(rows: DataFrame, counted: DataFrame, key: str, spread: str) -> DataFrame:
     """Inner join of ``rows`` with ``counted``, which has one row per key and the key's number of rows, ``n``.
 
-    The most frequent keys are broadcast.  Their rows need no partner from the
-    shuffle, so they go wherever the hash of their column ``spread`` sends them
-    instead of meeting in one task.  Rows without key are left out.
+    The rows of the most frequent keys are split into parts by the hash of
+    their column ``spread``, and each part meets a copy of the key's row, so
+    that they don't end in one task.
     """
-    values = F.struct(*(c for c in counted.columns if c != key))
-    often = counted.orderBy(F.desc("n")).limit(FREQUENT_KEYS).select(key, values.alias("often"))
-    seldom = counted.select(F.col(key).alias("place"), values.alias("seldom"))
-    elsewhere = F.xxhash64(spread).cast(rows.schema[key].dataType)
-    placed = rows.where(F.col(key).isNotNull()).join(F.broadcast(often), key, "left").withColumn(
-        "place", F.when(F.col("often").isNotNull(), elsewhere).otherwise(F.col(key)))
-    found = placed.join(seldom, "place", "left").select(*rows.columns, F.coalesce("often", "seldom").alias("found"))
-    return found.where(F.col("found").isNotNull()).select(*rows.columns, "found.*")
+    # The conditions and the order make every use read the same rows and columns, so that Spark counts only once.
+    counted = counted.where((F.col("n") > 0) & F.col(key).isNotNull())
+    often = counted.orderBy(F.desc("n"), *counted.columns).limit(FREQUENT_KEYS).withColumn("parts", F.least("n", F.lit(PARTS)))
+    copies = often.withColumn("part", F.explode(F.sequence(F.lit(1).cast("long"), "parts"))).drop("parts")
+    part = F.coalesce(F.pmod(F.xxhash64(spread), "parts") + 1, F.lit(0))
+    placed = rows.join(F.broadcast(often.select(key, "parts")), key, "left").select(*rows.columns, part.alias("part"))
+    partners = counted.withColumn("part", F.lit(0).cast("long")).unionByName(copies)
+    return placed.join(partners, [key, "part"]).select(*rows.columns, *(c for c in counted.columns if c != key))

@@ -51,14 +51,18 @@ def _window_anchors(hashes: np.ndarray, window: int) -> np.ndarray:
     return least
 
 
+def _new(rows: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Where a key or its row differs from the one before."""
+    new = np.ones(len(keys), dtype=bool)
+    new[1:] = (keys[1:] != keys[:-1]) | (rows[1:] != rows[:-1])
+    return new
+
+
 def _keyed(ids: pa.Array, rows: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
     """Each key of a row once, as only keys of several documents matter."""
     order = np.lexsort((keys, rows))
-    rows, keys = rows[order], keys[order]
-    new = np.ones(len(keys), dtype=bool)
-    new[1:] = (keys[1:] != keys[:-1]) | (rows[1:] != rows[:-1])
-    rows, keys = rows[new], keys[new]
-    return pa.RecordBatch.from_arrays([ids.take(pa.array(rows)), pa.array(keys.view(np.int64))], names=["doc_id", "key"])
+    order = order[_new(rows[order], keys[order])]
+    return pa.RecordBatch.from_arrays([ids.take(pa.array(rows[order])), pa.array(keys[order].view(np.int64))], names=["doc_id", "key"])
 
 
 def _originals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,7 +76,9 @@ def _anchors(window: int):
         for batch in _originals(batches):
             words = Words(batch.column("text"))
             starts = _starts(words, window)
-            yield _keyed(batch.column("doc_id"), words.rows[starts], _window_anchors(words.hashes(), window)[starts])
+            at, anchors = words.rows[starts], _window_anchors(words.hashes(), window)[starts]
+            new = _new(at, anchors)
+            yield _keyed(batch.column("doc_id"), at[new], anchors[new])
 
     return rows
 
