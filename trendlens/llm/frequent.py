@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: So many keys at most are spread; each of the others holds less than a thousandth of the rows.
-FREQUENT_KEYS = 1000
+#: So many keys at most are spread; each of the others holds less than a hundredth of the rows.
+FREQUENT_KEYS = 100
 #: Into how many parts the rows of such a key are split.
 PARTS = 256
 
