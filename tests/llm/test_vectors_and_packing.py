@@ -72,6 +72,17 @@ def test_neighbours_far_from_all_others(spark):
     assert len(got) == len(want) and {(r.query_id, r["rank"], r.vec_id) for r in got} == want
 
 
+def test_visited_cells_are_not_broadcast(spark):
+    rng = np.random.default_rng(8)
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rng.normal(size=(1000, 16)))], "vec_id long, embedding array<double>")
+    limit = "spark.sql.maxBroadcastTableSize"
+    spark.conf.set(limit, 16 << 20)  # each of the 1000 queries visits 320 cells: about 60 MB
+    try:
+        assert nearest_neighbours(df, df).count() == 5000
+    finally:
+        spark.conf.unset(limit)
+
+
 def test_boundaries_are_the_best():
     rng = np.random.default_rng(2)
     for _ in range(30):
