@@ -57,6 +57,20 @@ def test_daily_rows_latest_line_wins(spark):
     assert got == {dt.date(2024, 1, 5): (4, 11, 3), dt.date(2024, 1, 6): (2, 13, 1)}
 
 
+def test_latest_lines_are_parsed_after_the_shuffle(spark, capsys):
+    # Made-up lines: a quoted correction, a repeated header and a line that breaks off.
+    rows = [HEADER, line("2024-01-05", 10, 100), f'"{line("2024-01-05", 12, 102, tested="7", note="x")}"\r', HEADER,
+            line("2024-01-06", 13, 150), "2024-01-07T18:00:00,AAA,1"]
+    lines = lines_df(spark, rows)
+    daily = S.daily_reports_of(lines)
+    expected = S.daily_reports(S.parse_report_lines(lines))
+    assert daily.schema == expected.schema
+    assert sorted(daily.collect()) == sorted(expected.collect()) and daily.count() == 2
+    daily.explain()
+    plan = capsys.readouterr().out
+    assert "as timestamp_ntz" in plan and "as timestamp_ntz" not in plan.split("Exchange")[-1]
+
+
 def test_weekly_means_forward_gap_and_last_day(spark):
     rows = [HEADER] + [line(d, r, s) for d, r, s in [
         ("2024-01-05", 10, 100), ("2024-01-06", 13, 150), ("2024-01-07", 19, 190), ("2024-01-08", 20, 260),
