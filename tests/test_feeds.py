@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from trendlens.operators import daily as D
-from trendlens.plans.feeds import weekly_mean_increments_of
+from trendlens.plans.feeds import downward_revisions, weekly_mean_increments_of
 from trendlens.sources import feeds as S
 
 HEADER = ("report_time,country,hospitalized_with_symptoms,intensive_care,total_hospitalized,home_isolation,"
@@ -71,6 +71,17 @@ def test_latest_lines_are_parsed_after_the_shuffle(spark, capsys):
     assert "as timestamp_ntz" in plan and "as timestamp_ntz" not in plan.split("Exchange")[-1]
 
 
+def test_falling_counters_are_found_in_one_pass(spark, tmp_path, capsys):
+    rows = [HEADER, line("2024-01-05", 10, 100), line("2024-01-07", 9, 90), line("2024-01-08", 9, 95)]
+    lines_df(spark, rows).write.parquet(f"{tmp_path}/report_lines.parquet")
+    found = downward_revisions(spark, str(tmp_path))
+    found.explain()
+    assert capsys.readouterr().out.count("FileScan") == 1
+    days = dt.date(2024, 1, 7), dt.date(2024, 1, 5)
+    assert sorted(tuple(r)[1:] for r in found.collect()) == [
+        (days[0], "recovered", days[1], 10, 9), (days[0], "swabs", days[1], 100, 90), (days[0], "total_cases", days[1], 13, 12)]
+
+
 def test_weekly_means_forward_gap_and_last_day(spark):
     rows = [HEADER] + [line(d, r, s) for d, r, s in [
         ("2024-01-05", 10, 100), ("2024-01-06", 13, 150), ("2024-01-07", 19, 190), ("2024-01-08", 20, 260),
