upsert_daily_reports: read each batch of lines twice instead of four times

Symptom: upsert_daily_reports read 41.7 million rows for a table of 3.9 million lines, and shuffled daily rows that had nothing to merge.
Evidence: each batch was scanned for headers, for waiting lines, for invalid lines and for daily rows; the first batch's rows, already one per day, were aggregated again, and merges sorted their rows before and after the shuffle.
Fix: one scan sets headers and invalid lines apart, a second chooses the daily rows, and a third runs only if a file's header has not arrived; the first batch is not merged, and a merge shuffles plain rows once, by file.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1963 -> 1552 s, shuffle 9.95 -> 5.97 GB, spill 0.00 -> 0.00 GB, read 11.22 -> 6.93 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 445 -> 470 MB; at 6 GB of input CPU 10123 -> 7052 s, shuffle 59.89 -> 38.38 GB, spill 0.00 -> 0.00 GB, read 70.22 -> 44.52 GB, longest task 27 -> 28 s, peak JVM execution memory of a task 638 -> 705 MB; with hot keys, at 1 GB of input CPU 1960 -> 1467 s, shuffle 9.95 -> 5.97 GB, spill 0.00 -> 0.00 GB, read 11.22 -> 6.93 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 445 -> 470 MB.

@@ -196,6 +196,22 @@ def quarantine_report_lines(lines: DataFrame, headers: DataFrame | None = None)
             .select("file", "line_no", "line", "reason"))
 
 
+def lines_apart(lines: DataFrame) -> DataFrame:
+    """Lines 0 and invalid lines with the number of ``copies`` of each, found in one pass.
+
+    All other lines of a file share one row with no ``copies``, so that every file is named.
+    """
+    apart = F.coalesce((F.col("line_no") == 0) | ~is_valid_line(F.col("line")), F.lit(False))
+    rows = lines.select("file", apart.alias("_apart"), *[F.when(apart, F.col(c)).alias(c) for c in ("line_no", "line")])
+    return rows.groupBy("file", "line_no", "line").agg(F.count_if("_apart").alias("copies"))
+
+
+def with_copies(apart: DataFrame) -> DataFrame:
+    """The lines set apart by :func:`lines_apart`, each as often as it was sent."""
+    copies = F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int"))).alias("_copy")
+    return apart.select("file", "line_no", "line", copies).drop("_copy")
+
+
 def non_header_lines(lines: DataFrame) -> DataFrame:
     """``file, line_no, text, reason`` of every line that is not a header."""
     valid = _valid_data(lines)
@@ -231,9 +247,16 @@ def line_counts(lines: DataFrame) -> DataFrame:
 
 
 def merge_daily(table: DataFrame, delta: DataFrame) -> DataFrame:
-    """Upsert ``delta`` daily rows into ``table``: the greater line_no wins, versions add up."""
-    both = table.select(*DAILY_COLUMNS).unionByName(delta.select(*DAILY_COLUMNS))
-    return _latest_lines(both, F.sum("versions"))
+    """Upsert ``delta`` daily rows into ``table``: the greater line_no wins, versions add up.
+
+    Few days are in both, so rows are shuffled as they are: aggregating before the shuffle would only sort them
+    once more.  A file has at most one row a day in each, so all rows of one file can meet.
+    """
+    both = table.select(*DAILY_COLUMNS).unionByName(delta.select(*DAILY_COLUMNS)).repartition("file")
+    row = F.struct(*[c for c in PARSED_COLUMNS if c not in ("file", "report_date")])
+    days = both.groupBy(F.xxhash64("file").alias("_hash"), "file", "report_date").agg(
+        F.max_by(row, "line_no").alias("_r"), F.sum("versions").cast("int").alias("versions"))
+    return days.select("file", "report_date", "_r.*", "versions").select(*DAILY_COLUMNS)
 
 
 def _latest_lines(rows: DataFrame, versions: Column) -> DataFrame:
