@@ -118,6 +118,18 @@ def test_forward_window_agrees_with_next_day_join(spark):
     assert sorted(w.collect()) == sorted(j.collect())
 
 
+def test_next_day_values_share_one_sort(spark, capsys):
+    days = [("k", 1, 5, None), ("k", 2, 7, 3), ("k", 2, 7, 3), ("k", 4, 9, 8), (None, 1, 1, 1), (None, 2, 4, None), ("k", None, 2, 2)]
+    rows = [(key, day and dt.date(2024, 3, day), a, b) for key, day, a, b in days]
+    inc = D.forward_increments(spark.createDataFrame(rows, "key STRING, date DATE, a BIGINT, b BIGINT"), ["key"], "date", ["a", "b"])
+    inc.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Sort [") == 1 and plan.count("Window [") == 1
+    found = [(r.key, r.date and r.date.day, r.inc_a, r.inc_b) for r in inc.collect()]
+    assert sorted(found, key=str) == sorted([("k", 1, 2, None), ("k", 2, 0, 0), ("k", 2, 0, 0), ("k", 4, 0, 0), (None, 1, 3, None),
+                                             (None, 2, 0, 0), ("k", None, 0, 0)], key=str)
+
+
 def test_fast_validity_agrees_with_reasons(spark, sf01):
     from trendlens.sources.tables import report_lines
     lines = report_lines(spark, sf01)

stream_weekly_mean_increments: find changed weeks once and sort days once

Symptom: stream_weekly_mean_increments read 4.6 million rows for 0.39 million lines, and sorted the same days three times in one task.
Evidence: each batch was read three times for the weeks it changed, the finished view twice, and every next-day value had a window with its own sort.
Fix: the changed weeks of each file are stored once per batch, the view picks its latest rows in one pass, next-day values share one window, and a view's merge aggregates only after the shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1722 -> 1422 s, shuffle 7.90 -> 6.14 GB, spill 0.00 -> 0.00 GB, read 9.82 -> 6.33 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 864 -> 537 MB; at 6 GB of input CPU 8464 -> 7130 s, shuffle 45.98 -> 46.83 GB, spill 0.00 -> 0.00 GB, read 68.10 -> 43.07 GB, longest task 36 -> 30 s, peak JVM execution memory of a task 940 -> 772 MB; with hot keys, at 1 GB of input CPU 1752 -> 1424 s, shuffle 7.90 -> 6.14 GB, spill 0.00 -> 0.00 GB, read 9.82 -> 6.33 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 864 -> 537 MB.

@@ -24,12 +24,13 @@ def _day_window(keys: Sequence[str], date: str):
 
 def next_day_values(df: DataFrame, keys: Sequence[str], date: str, cols: Sequence[str],
                     prefix: str = "next_") -> DataFrame:
-    """Add ``next_<col>`` from the same key's row dated ``date + 1`` and ``_has_next``."""
-    w = _day_window(keys, date).rangeBetween(1, 1)
-    out = df.withColumn("_has_next", F.count(F.lit(1)).over(w) > 0)
-    for c in cols:
-        out = out.withColumn(f"{prefix}{c}", F.first(F.col(c)).over(w))
-    return out
+    """Add ``next_<col>`` from the same key's row dated ``date + 1`` and ``_has_next``.
+
+    The day number is a column of its own, so that all values share one window and one sort.
+    """
+    w = Window.partitionBy(*keys).orderBy("_day_number").rangeBetween(1, 1)
+    following = {"_has_next": F.count(F.lit(1)).over(w) > 0} | {f"{prefix}{c}": F.first(F.col(c)).over(w) for c in cols}
+    return df.withColumn("_day_number", F.unix_date(F.col(date))).withColumns(following).drop("_day_number")
 
 
 def forward_increments(df: DataFrame, keys: Sequence[str], date: str, cols: Sequence[str],

@@ -259,6 +259,12 @@ def merge_daily(table: DataFrame, delta: DataFrame) -> DataFrame:
     return days.select("file", "report_date", "_r.*", "versions").select(*DAILY_COLUMNS)
 
 
+def merge_daily_values(table: DataFrame, delta: DataFrame) -> DataFrame:
+    """The rows of ``merge_daily``, for jobs that use a few of their columns."""
+    both = table.select(*DAILY_COLUMNS).unionByName(delta.select(*DAILY_COLUMNS))
+    return _latest_lines(both.repartition("file", "report_date"), F.sum("versions"))
+
+
 def _latest_lines(rows: DataFrame, versions: Column) -> DataFrame:
     """The row with the greatest line_no of each file and day, with an aggregate per column: only the columns a job uses are shuffled."""
     latest = [F.max_by(c, "line_no").alias(c) for c in PARSED_COLUMNS if c not in ("file", "report_date", "line_no")]
